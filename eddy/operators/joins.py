@@ -34,11 +34,10 @@ def cogroup_lists(
         F.sort_array(F.collect_list(right_value)).alias(right_list)
     ).alias("r")
     joined = lg.join(rg, F.col(f"l.{key}").eqNullSafe(F.col(f"r.{key}")), "full")
-    empty = F.array().cast("array<string>")
     return joined.select(
         F.coalesce(F.col(f"l.{key}"), F.col(f"r.{key}")).alias(key),
-        F.coalesce(F.col(left_list), empty.cast(lg.schema[left_list].dataType)).alias(left_list),
-        F.coalesce(F.col(right_list), empty.cast(rg.schema[right_list].dataType)).alias(right_list),
+        F.coalesce(F.col(left_list), F.array().cast(lg.schema[left_list].dataType)).alias(left_list),
+        F.coalesce(F.col(right_list), F.array().cast(rg.schema[right_list].dataType)).alias(right_list),
     )
 
 

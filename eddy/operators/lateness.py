@@ -79,10 +79,12 @@ def window_firings(
     firsts = labelled.groupBy(level.cast("bigint").alias("_level")).agg(
         F.min_by(F.col(row_id), F.struct(*order)).alias("_first_id")
     )
+    # Each watermark level reached by some row covers the levels skipped before it.  The
+    # level table is small (one row per window length of time span), so its single-task
+    # ordering is cheap.
     prev = F.lag("_level").over(Window.orderBy("_level"))
-    # Each watermark level reached by some row covers the levels skipped before it.
-    crossings = firsts.select(
-        F.explode(F.sequence(F.coalesce(prev + 1, F.col("_level")), F.col("_level"))).alias("_needed"),
+    crossings = firsts.withColumn("_prev", prev).select(
+        F.explode(F.sequence(F.coalesce(F.col("_prev") + 1, F.col("_level")), F.col("_level"))).alias("_needed"),
         "_first_id",
     )
 

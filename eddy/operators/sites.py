@@ -36,7 +36,10 @@ def label_sites(
 
     A narrow projection: no join, no shuffle and no extra rows.
     """
-    best = nearest_site(lat, lng, site_array(sites), metric)
-    return df.withColumn("_best", best).withColumn(
+    # The site array is projected first: Spark evaluates a subquery once per query, but
+    # not inside the lambda of a higher-order function.
+    with_sites = df.withColumn("_sites", site_array(sites))
+    best = nearest_site(lat, lng, F.col("_sites"), metric)
+    return with_sites.withColumn("_best", best).drop("_sites").withColumn(
         "site", F.coalesce(F.col("_best.site"), F.lit("NONE"))
     ).withColumn("distance_km", F.col("_best.distance_km")).drop("_best")
