@@ -22,6 +22,7 @@ from eddy.operators.sinks import render_partitions, write_table
 from eddy.operators.tokens import tokenize
 from eddy.operators.windows import gapped_windowed, windowed
 from eddy.session import work_dir
+from eddy.plans.sqltext import COMMA_SQL, SPACE_SQL, split_sql, tokens_sql
 from eddy.sources.tables import read_table
 
 LINE_COLUMNS = ("line_id", "batch_no", "arrived_at", "line")
@@ -147,7 +148,8 @@ def running_snapshot_all_keys(spark: SparkSession, tables_dir: str, every: str =
     tokens = tokenize(lines, "line", COMMA, keep=["arrived_at"], token="word", position=None)
     hourly = windowed(tokens, "arrived_at", every, ["word"], {"n": F.count(F.lit(1))})
     hourly = hourly.select("word", F.col("window_end").alias("snapshot_end"), "n")
-    last_end = hourly.agg(F.max("snapshot_end")).scalar()
+    # The grid runs to the last hour holding any row of the feed, null lines included.
+    last_end = lines.agg(F.max(F.date_trunc("hour", "arrived_at")) + F.expr("INTERVAL 1 HOUR")).scalar()
     firsts = hourly.groupBy("word").agg(F.min("snapshot_end").alias("first_end"))
     grid = firsts.select(
         "word",
@@ -233,3 +235,88 @@ def sliding_word_counts_batch(spark: SparkSession, tables_dir: str) -> DataFrame
 def word_report(counts: DataFrame) -> DataFrame:
     """Final word report: total per word and the word's rank in byte order."""
     return global_rank(counts, ["word"], "rank").select("word", "count", "rank")
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return -------------------
+
+WORD_COUNT_BY_TAG_SQL = f"""WITH {tokens_sql('tags', COMMA_SQL)}
+SELECT word, count(*)::BIGINT AS count FROM tokens GROUP BY word"""
+
+PROSE_TOKENS_SQL = f"""WITH {tokens_sql('docs', SPACE_SQL)}
+SELECT line_id, position::INTEGER AS position, word AS token FROM tokens"""
+
+FILTERED_WORD_COUNT_SQL = f"""WITH {tokens_sql('docs', SPACE_SQL, where="contains(line, 'the')")}
+SELECT word, count(*)::BIGINT AS count FROM tokens GROUP BY word"""
+
+TAG_WORD_LENGTH_SQL = f"""WITH {tokens_sql('tags', COMMA_SQL)}
+SELECT word, (length(word) + length(regexp_replace(word, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')))::INTEGER AS length
+FROM (SELECT DISTINCT word FROM tokens)"""
+
+TAG_COUNTS_PER_BATCH_SQL = f"""WITH {tokens_sql('tags', COMMA_SQL)}
+SELECT batch_no, word, count(*)::BIGINT AS count FROM tokens GROUP BY batch_no, word"""
+
+UNBLOCKED_COUNTS_PER_BATCH_SQL = f"""WITH {tokens_sql('tags', COMMA_SQL)}
+SELECT batch_no, word, count(*)::BIGINT AS count FROM tokens
+WHERE NOT EXISTS (SELECT 1 FROM blocked_words b WHERE b.word = tokens.word)
+GROUP BY batch_no, word"""
+
+REJECTED_PER_BATCH_SQL = f"""WITH {tokens_sql('tags', COMMA_SQL)}, per_batch AS (
+    SELECT batch_no, count(*)::BIGINT AS rejected FROM tokens
+    WHERE EXISTS (SELECT 1 FROM blocked_words b WHERE b.word = tokens.word) GROUP BY batch_no
+)
+SELECT batch_no, rejected, (sum(rejected) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS running_rejected
+FROM per_batch"""
+
+CHANGED_WORD_TOTALS_SQL = f"""WITH {tokens_sql('docs', SPACE_SQL)}, per_batch AS (
+    SELECT batch_no, word, count(*) AS n FROM tokens GROUP BY batch_no, word
+)
+SELECT batch_no, word, (sum(n) OVER (PARTITION BY word ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS total
+FROM per_batch"""
+
+WORD_OCCURRENCE_COUNT_SQL = f"""WITH {tokens_sql('docs', SPACE_SQL)}
+SELECT line_id, position::INTEGER AS position, word,
+       (row_number() OVER (PARTITION BY word ORDER BY arrived_at, line_id, position))::BIGINT AS count
+FROM tokens"""
+
+HOURLY_WORD_SNAPSHOT_SQL = f"""WITH {tokens_sql('tags', COMMA_SQL)}, hourly AS (
+    SELECT word, date_trunc('hour', arrived_at) + INTERVAL 1 HOUR AS snapshot_end, count(*) AS n FROM tokens GROUP BY ALL
+), bounds AS (
+    SELECT max(date_trunc('hour', arrived_at)) + INTERVAL 1 HOUR AS last_end FROM raw_lines WHERE feed = 'tags'
+), grid AS (
+    SELECT f.word, unnest(generate_series(f.first_end, b.last_end, INTERVAL 1 HOUR)) AS snapshot_end
+    FROM (SELECT word, min(snapshot_end) AS first_end FROM hourly GROUP BY word) f, bounds b
+)
+SELECT g.snapshot_end, g.word,
+       (sum(coalesce(h.n, 0)) OVER (PARTITION BY g.word ORDER BY g.snapshot_end ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS total
+FROM grid g LEFT JOIN hourly h ON h.word = g.word AND h.snapshot_end = g.snapshot_end"""
+
+REQUEST_WORD_TOTALS_SQL = f"""WITH {tokens_sql('docs', SPACE_SQL)}, totals AS (
+    SELECT word, count(*) AS total FROM tokens GROUP BY word
+), requests AS (
+    SELECT line_id AS request_id, line FROM raw_lines WHERE feed = 'requests'
+), request_words AS (
+    SELECT request_id, unnest({split_sql('line', SPACE_SQL)}) AS word FROM requests WHERE line IS NOT NULL
+)
+SELECT r.request_id, coalesce((SELECT sum(t.total) FROM request_words w JOIN totals t ON t.word = w.word
+                               WHERE w.request_id = r.request_id), 0)::BIGINT AS total
+FROM requests r"""
+
+REQUEST_EXCLAIMED_SQL = """SELECT line_id AS request_id, line || '!' AS result FROM raw_lines WHERE feed = 'requests'"""
+
+WORD_TOTALS_RANKED_SQL = f"""WITH {tokens_sql('docs', SPACE_SQL)}
+SELECT word, count(*)::BIGINT AS count, (row_number() OVER (ORDER BY word))::BIGINT AS rank FROM tokens GROUP BY word"""
+
+SLIDING_WORD_COUNTS_SQL = rf"""WITH lines AS (
+    SELECT arrived_at, line FROM raw_lines WHERE feed = 'docs' AND line IS NOT NULL
+), split_lines AS (
+    SELECT arrived_at, CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '' THEN []::VARCHAR[]
+        ELSE list_slice(string_split_regex(line, '[ \t\n\x0B\f\r]'), 1,
+             len(string_split_regex(line, '[ \t\n\x0B\f\r]')) - (length(line) - length(rtrim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))))) END AS pieces
+    FROM lines
+), tokens AS (
+    SELECT epoch_us(arrived_at) // 1000000 AS sec, unnest(pieces) AS word FROM split_lines
+), windows AS (
+    SELECT sec - 1 AS s, word FROM tokens UNION ALL SELECT sec AS s, word FROM tokens
+)
+SELECT to_timestamp(s) AS window_start, to_timestamp(s + 2) AS window_end, word, count(*)::BIGINT AS count
+FROM windows GROUP BY s, word"""
