@@ -140,3 +140,43 @@ def ad_approx_distinct_line_items(spark: SparkSession, tables_dir: str, rsd: flo
     return _views(spark, tables_dir).groupBy("hour").agg(
         F.approx_count_distinct("line_item", rsd).cast("double").alias("line_items")
     )
+
+
+# Reference SQL (DuckDB dialect) --------------------------------------------------------
+
+PARSED_AD_LOGS_SQL = """WITH split AS (
+    SELECT log_id, kind, CASE WHEN line = '' THEN [''] WHEN rtrim(line, chr(9)) = '' THEN []::VARCHAR[]
+        ELSE list_slice(string_split(line, chr(9)), 1, len(string_split(line, chr(9))) - (length(line) - length(rtrim(line, chr(9))))) END AS f
+    FROM ad_logs
+), fields AS (
+    SELECT log_id, kind,
+        CASE kind WHEN 'view' THEN f[1] WHEN 'click' THEN f[1] WHEN 'bill' THEN f[7] END AS t,
+        CASE kind WHEN 'view' THEN f[7] WHEN 'click' THEN f[5] WHEN 'bill' THEN f[2] END AS line_item,
+        CASE kind WHEN 'view' THEN f[11] WHEN 'click' THEN f[6] WHEN 'bill' THEN f[4] END AS account,
+        CASE kind WHEN 'view' THEN f[13] WHEN 'click' THEN f[7] WHEN 'bill' THEN f[3] END AS ad_group,
+        CASE kind WHEN 'bill' THEN f[5] END AS cost_text
+    FROM split
+), parsed AS (
+    SELECT log_id, kind, substr(t, 1, 13) AS hour, line_item, account, ad_group,
+        CASE WHEN regexp_full_match(cost_text, '[+-]?[0-9]+') THEN TRY_CAST(cost_text AS BIGINT) END AS cost
+    FROM fields
+    WHERE kind IN ('view', 'click', 'bill') AND length(t) >= 13
+      AND line_item IS NOT NULL AND account IS NOT NULL AND ad_group IS NOT NULL
+), accepted AS (SELECT * FROM parsed WHERE kind <> 'bill' OR cost IS NOT NULL)"""
+
+PARSE_AD_LOGS_SQL = PARSED_AD_LOGS_SQL + """
+SELECT log_id, kind, hour, line_item, account, ad_group, cost FROM accepted"""
+
+HOURLY_AD_REPORT_SQL = PARSED_AD_LOGS_SQL + """
+SELECT hour, line_item, account, ad_group,
+       count(*) FILTER (WHERE kind = 'view')::BIGINT AS views,
+       count(*) FILTER (WHERE kind = 'click')::BIGINT AS clicks,
+       coalesce(sum(cost) FILTER (WHERE kind = 'bill'), 0)::BIGINT AS cost
+FROM accepted GROUP BY hour, line_item, account, ad_group"""
+
+RUNNING_LINE_ITEM_COST_SQL = PARSED_AD_LOGS_SQL + """, hourly AS (
+    SELECT line_item, hour, sum(cost)::BIGINT AS cost FROM accepted WHERE kind = 'bill' GROUP BY line_item, hour
+)
+SELECT line_item, hour, cost,
+       (sum(cost) OVER (PARTITION BY line_item ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS running_cost
+FROM hourly"""

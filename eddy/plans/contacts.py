@@ -21,10 +21,8 @@ def attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "contact_attrs").alias("a")
 
 
-PAIR_COLUMNS = [
-    F.col("c.row_id").alias("contact_row_id"),
-    F.col("a.row_id").alias("attr_row_id"),
-]
+def _pair_ids() -> list[F.Column]:
+    return [F.col("c.row_id").alias("contact_row_id"), F.col("a.row_id").alias("attr_row_id")]
 
 
 def _join(spark: SparkSession, tables_dir: str, how: str) -> DataFrame:
@@ -35,21 +33,21 @@ def _join(spark: SparkSession, tables_dir: str, how: str) -> DataFrame:
 def contact_inner_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every matching pair of person and attribute records, batches ignored."""
     return _join(spark, tables_dir, "inner").select(
-        *PAIR_COLUMNS, F.col("c.id_name").alias("id"), "c.name", "c.tel", "a.sex"
+        *_pair_ids(), F.col("c.id_name").alias("id"), "c.name", "c.tel", "a.sex"
     )
 
 
 def contact_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every person record with its matching attribute records, or nulls."""
     return _join(spark, tables_dir, "left").select(
-        *PAIR_COLUMNS, F.col("c.id_name").alias("id"), "c.name", "c.tel", "a.sex"
+        *_pair_ids(), F.col("c.id_name").alias("id"), "c.name", "c.tel", "a.sex"
     )
 
 
 def contact_full_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matching pairs plus unmatched records of both sides, with one merged id column."""
     return _join(spark, tables_dir, "full").select(
-        *PAIR_COLUMNS, F.coalesce("c.id_name", "a.id_sex").alias("id"), "c.name", "c.tel", "a.sex"
+        *_pair_ids(), F.coalesce("c.id_name", "a.id_sex").alias("id"), "c.name", "c.tel", "a.sex"
     )
 
 
@@ -83,3 +81,25 @@ def with_phone_prefix(df: DataFrame, prefix: str = "186") -> DataFrame:
 def contact_prefix_join_batch(spark: SparkSession, tables_dir: str, prefix: str = "186") -> DataFrame:
     """Same-batch pairs whose phone starts with ``prefix`` (stored-table form)."""
     return with_phone_prefix(contact_batch_join(spark, tables_dir), prefix)
+
+
+# Reference SQL (DuckDB dialect) --------------------------------------------------------
+
+CONTACT_INNER_JOIN_SQL = """SELECT c.row_id AS contact_row_id, a.row_id AS attr_row_id, c.id_name AS id, c.name, c.tel, a.sex
+FROM contacts c JOIN contact_attrs a ON c.id_name = a.id_sex"""
+
+CONTACT_LEFT_JOIN_SQL = """SELECT c.row_id AS contact_row_id, a.row_id AS attr_row_id, c.id_name AS id, c.name, c.tel, a.sex
+FROM contacts c LEFT JOIN contact_attrs a ON c.id_name = a.id_sex"""
+
+CONTACT_FULL_JOIN_SQL = """SELECT c.row_id AS contact_row_id, a.row_id AS attr_row_id, coalesce(c.id_name, a.id_sex) AS id, c.name, c.tel, a.sex
+FROM contacts c FULL JOIN contact_attrs a ON c.id_name = a.id_sex"""
+
+CONTACT_COGROUP_SQL = """WITH n AS (SELECT id_name AS id, list_sort(list(name) FILTER (WHERE name IS NOT NULL)) AS names FROM contacts GROUP BY id_name),
+s AS (SELECT id_sex AS id, list_sort(list(sex) FILTER (WHERE sex IS NOT NULL)) AS sexes FROM contact_attrs GROUP BY id_sex)
+SELECT coalesce(n.id, s.id) AS id, coalesce(n.names, []::VARCHAR[]) AS names, coalesce(s.sexes, []::VARCHAR[]) AS sexes
+FROM n FULL JOIN s ON n.id IS NOT DISTINCT FROM s.id"""
+
+CONTACT_BATCH_JOIN_SQL = """SELECT c.id_name AS id, c.name, c.tel, a.sex, c.batch_no
+FROM contacts c JOIN contact_attrs a ON c.batch_no = a.batch_no AND c.id_name = a.id_sex"""
+
+CONTACT_PREFIX_JOIN_SQL = CONTACT_BATCH_JOIN_SQL + " WHERE starts_with(c.tel, '186')"

@@ -137,3 +137,69 @@ def outbreak_counts(spark: SparkSession, tables_dir: str, max_code: int = 322) -
     """Final count per site, code and hour over all batches (the stored-table form)."""
     per_batch = outbreak_counts_per_batch(spark, tables_dir, max_code)
     return per_batch.groupBy("site", "diagnosis_code", "hour").agg(F.sum("n").cast("bigint").alias("count"))
+
+
+# Reference SQL (DuckDB dialect) --------------------------------------------------------
+
+_KEPT_REPORTS_SQL = """kept AS (
+    SELECT *, TRY_CAST(diagnosis_code AS INTEGER) AS code FROM diagnosis_events
+    WHERE regexp_full_match(diagnosis_code, '[+-]?[0-9]+') AND TRY_CAST(diagnosis_code AS INTEGER) <= 322
+)"""
+
+
+def _nearest_sql(source: str, distance: str) -> str:
+    """CTEs numbering the rows of ``source`` and labelling each with its least-distance site.
+
+    NaN is recognised through its text form: DuckDB's ``isnan`` misses the NaN values read
+    from these Parquet files.
+    """
+    return f"""numbered AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM {source}),
+distances AS (
+    SELECT n.rid, s.site, {distance} AS km FROM numbered n, sites s
+    WHERE n.lat IS NOT NULL AND n.lat::VARCHAR NOT ILIKE '%nan%' AND n.lng IS NOT NULL AND n.lng::VARCHAR NOT ILIKE '%nan%'
+), best AS (
+    SELECT rid, site, km FROM (
+        SELECT rid, site, km, row_number() OVER (PARTITION BY rid ORDER BY km, site) AS rn FROM distances
+    ) WHERE rn = 1
+), labelled AS (
+    SELECT n.*, coalesce(b.site, 'NONE') AS site, b.km AS distance_km FROM numbered n LEFT JOIN best b USING (rid)
+)"""
+
+
+_EQUIRECT_SQL = (
+    "6371 * sqrt(pow((radians(s.lng) - radians(n.lng)) * cos((radians(s.lat) + radians(n.lat)) / 2), 2)"
+    " + pow(radians(s.lat) - radians(n.lat), 2))"
+)
+_LEGACY_SQL = "6371 * sqrt(pow((s.lat - n.lng) * cos((s.lat + n.lng) / 2), 2) + pow(s.lng - n.lat, 2))"
+
+CODE_FILTER_SQL = f"""WITH {_KEPT_REPORTS_SQL}
+SELECT event_id, batch_no, lat, lng, event_ms, code FROM kept"""
+
+LEGACY_SITE_LABEL_SQL = f"""WITH {_nearest_sql('diagnosis_events', _LEGACY_SQL)}
+SELECT event_id, lat, lng, site FROM labelled"""
+
+NEAREST_SITE_NAME_SQL = f"""WITH {_nearest_sql('diagnosis_events', _EQUIRECT_SQL)}
+SELECT event_id, lat, lng, site FROM labelled"""
+
+OUTBREAK_HOUR_KEYS_SQL = f"""WITH {_KEPT_REPORTS_SQL}, {_nearest_sql('kept', _EQUIRECT_SQL)}
+SELECT event_id, site, event_ms // 3600000 AS hour,
+       site || ':' || diagnosis_code || ':' || (event_ms // 3600000)::VARCHAR AS outbreak_key
+FROM labelled"""
+
+OUTBREAK_COUNTS_SQL = f"""WITH {_KEPT_REPORTS_SQL}, {_nearest_sql('kept', _EQUIRECT_SQL)}
+SELECT site, diagnosis_code, event_ms // 3600000 AS hour, count(*)::BIGINT AS count
+FROM labelled GROUP BY site, diagnosis_code, event_ms // 3600000"""
+
+OUTBREAK_ALERTS_SQL = f"""WITH {_KEPT_REPORTS_SQL}, {_nearest_sql('kept', _EQUIRECT_SQL)}, per_batch AS (
+    SELECT batch_no, site, diagnosis_code, event_ms // 3600000 AS hour, count(*) AS n FROM labelled GROUP BY ALL
+), running AS (
+    SELECT *, (sum(n) OVER (PARTITION BY site, diagnosis_code, hour ORDER BY batch_no
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS count
+    FROM per_batch
+)
+SELECT batch_no, site, diagnosis_code, hour, count,
+       'Outbreak detected for [' || site || ':' || diagnosis_code || ':' || hour::VARCHAR || ']' AS alert
+FROM running WHERE count > 10000"""
+
+DEDUPLICATED_REPORTS_SQL = """SELECT DISTINCT ON (event_id) event_id, batch_no, lat, lng, event_ms, diagnosis_code
+FROM diagnosis_events ORDER BY event_id"""

@@ -40,3 +40,18 @@ def staff_name_counts_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted staff messages per name over all batches (stored-table form)."""
     accepted, _ = parse_staff(feed_lines(spark, tables_dir, "staff", ("line_id", "batch_no", "line")))
     return accepted.groupBy("name").agg(F.count(F.lit(1)).alias("count"))
+
+
+# Reference SQL (DuckDB dialect) --------------------------------------------------------
+
+_ACCEPTED_STAFF_SQL = """WITH msgs AS (
+    SELECT batch_no, CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+        ELSE list_slice(string_split(line, ' '), 1, len(string_split(line, ' ')) - (length(line) - length(rtrim(line, ' ')))) END AS p
+    FROM raw_lines WHERE feed = 'staff' AND line IS NOT NULL
+), accepted AS (SELECT batch_no, p[1] AS name FROM msgs WHERE len(p) = 4)"""
+
+STAFF_COUNTS_PER_BATCH_SQL = _ACCEPTED_STAFF_SQL + """
+SELECT batch_no, name, count(*)::BIGINT AS count FROM accepted GROUP BY batch_no, name"""
+
+STAFF_NAME_TOTALS_SQL = _ACCEPTED_STAFF_SQL + """
+SELECT name, count(*)::BIGINT AS count FROM accepted GROUP BY name"""

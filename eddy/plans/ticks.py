@@ -123,3 +123,51 @@ def tick_window_firings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "count",
         F.col("trigger_id").alias("trigger_line_id"),
     )
+
+
+# Reference SQL (DuckDB dialect): a plain running max over the arrival order ------------
+
+_CLASSED_TICKS_SQL = """WITH t AS (
+    SELECT line_id, arrived_at, CASE WHEN line = '' THEN [''] WHEN rtrim(line, '@') = '' THEN []::VARCHAR[]
+        ELSE list_slice(string_split(line, '@'), 1, len(string_split(line, '@')) - (length(line) - length(rtrim(line, '@')))) END AS p
+    FROM raw_lines WHERE feed = 'ticks' AND line IS NOT NULL
+), parsed AS (
+    SELECT line_id, arrived_at, p[1] AS key, 1547985600000 + TRY_CAST(p[2] AS BIGINT) * 1000 AS event_ms
+    FROM t WHERE len(p) >= 2 AND regexp_full_match(p[2], '[+-]?[0-9]+') AND TRY_CAST(p[2] AS BIGINT) IS NOT NULL
+), lab AS (
+    SELECT *, max(event_ms) OVER (ORDER BY arrived_at, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 10000 AS wm,
+           event_ms - ((event_ms % 10000) + 10000) % 10000 AS ws
+    FROM parsed
+), cls AS (
+    SELECT *, ws + 10000 AS we,
+           CASE WHEN wm < ws + 10000 - 1 THEN 'on_time' WHEN wm < ws + 10000 - 1 + 5000 THEN 'late' ELSE 'dropped' END AS class
+    FROM lab
+)"""
+
+PARSED_TICKS_SQL = _CLASSED_TICKS_SQL + """
+SELECT line_id, key, make_timestamp(event_ms * 1000) AS event_time FROM parsed"""
+
+TICK_CLASSES_SQL = _CLASSED_TICKS_SQL + """
+SELECT line_id, key, make_timestamp(event_ms * 1000) AS event_time, make_timestamp(ws * 1000) AS window_start, class FROM cls"""
+
+TICK_WINDOW_REPORT_SQL = _CLASSED_TICKS_SQL + """
+SELECT key, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 10000) * 1000) AS window_end,
+       count(*)::BIGINT AS count,
+       printf('key:%s, window:[%s, %s), elements count:%d', key,
+              strftime(make_timestamp(ws * 1000), '%Y-%m-%d %H:%M:%S'),
+              strftime(make_timestamp((ws + 10000) * 1000), '%Y-%m-%d %H:%M:%S'), count(*)) AS report
+FROM cls WHERE class <> 'dropped' GROUP BY key, ws"""
+
+TICK_FIRINGS_SQL = _CLASSED_TICKS_SQL + """, win AS (
+    SELECT key, ws, we, count(*) FILTER (WHERE class = 'on_time') AS on_time FROM cls WHERE class <> 'dropped' GROUP BY key, ws, we
+), first_fire AS (
+    SELECT w.key, w.ws, 1 AS firing, w.on_time AS count,
+           (SELECT c.line_id FROM cls c WHERE c.wm >= w.we - 1 ORDER BY c.arrived_at, c.line_id LIMIT 1) AS trigger_line_id
+    FROM win w WHERE w.on_time > 0
+), late AS (
+    SELECT key, ws, line_id, row_number() OVER (PARTITION BY key, ws ORDER BY arrived_at, line_id) AS j FROM cls WHERE class = 'late'
+)
+SELECT key, make_timestamp(ws * 1000) AS window_start, firing::INTEGER AS firing, count::BIGINT AS count, trigger_line_id FROM first_fire
+UNION ALL
+SELECT l.key, make_timestamp(l.ws * 1000), (l.j + CASE WHEN w.on_time > 0 THEN 1 ELSE 0 END)::INTEGER, (w.on_time + l.j)::BIGINT, l.line_id
+FROM late l JOIN win w ON w.key = l.key AND w.ws = l.ws"""

@@ -117,3 +117,31 @@ def read_window_files(spark: SparkSession, path: str) -> DataFrame:
         F.element_at(pieces, 1).alias("area"),
         F.element_at(pieces, -1).cast("bigint").alias("hits"),
     )
+
+
+# Reference SQL (DuckDB dialect) --------------------------------------------------------
+
+_LOOKUP_SQL = """split AS (
+    SELECT line_no, CASE WHEN line = '' THEN [''] WHEN rtrim(line, chr(9)) = '' THEN []::VARCHAR[]
+        ELSE list_slice(string_split(line, chr(9)), 1, len(string_split(line, chr(9))) - (length(line) - length(rtrim(line, chr(9))))) END AS p
+    FROM ip_areas
+), lookup AS (SELECT line_no, p[1] AS ip, p[2] AS area FROM split WHERE len(p) = 2),
+status AS (SELECT ip, count(DISTINCT area) > 1 AS ambiguous, min(area) AS area FROM lookup GROUP BY ip)"""
+
+AREA_LOOKUP_SQL = f"""WITH {_LOOKUP_SQL}
+SELECT line_no, ip, area FROM lookup"""
+
+ENRICHED_HITS_SQL = f"""WITH {_LOOKUP_SQL}
+SELECT h.hit_id, h.ip, h.hit_at, s.area FROM ip_hits h JOIN status s ON h.ip = s.ip AND NOT s.ambiguous"""
+
+UNKNOWN_HITS_SQL = f"""WITH {_LOOKUP_SQL}
+SELECT h.hit_id, h.ip, CASE WHEN h.ip IS NULL THEN 'null_ip' WHEN s.ambiguous THEN 'ambiguous' ELSE 'no_match' END AS reason
+FROM ip_hits h LEFT JOIN status s ON h.ip = s.ip
+WHERE s.ip IS NULL OR s.ambiguous"""
+
+AREA_WINDOW_HITS_SQL = f"""WITH {_LOOKUP_SQL}
+SELECT to_timestamp((epoch_us(h.hit_at) // 300000000) * 300) AS window_start,
+       to_timestamp((epoch_us(h.hit_at) // 300000000) * 300 + 300) AS window_end,
+       s.area, count(*)::BIGINT AS hits
+FROM ip_hits h JOIN status s ON h.ip = s.ip AND NOT s.ambiguous
+GROUP BY epoch_us(h.hit_at) // 300000000, s.area"""

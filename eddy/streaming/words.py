@@ -226,3 +226,13 @@ def file_watch_line_counts(spark: SparkSession, tables_dir: str, watch_dir: str
     lines = replay_feed(spark, tables_dir, None, f"{base}/incoming")
     run_record_counts(lines, f"{base}/counts", f"{base}/checkpoint")
     return records_with_total(spark, f"{base}/counts")
+
+
+# Reference SQL (DuckDB dialect) for the final answers of the streams ----------------------
+
+LINE_COUNT_SQL = "SELECT count(*)::BIGINT AS lines FROM raw_lines"
+
+RECORDS_PER_BATCH_SQL = """WITH per_batch AS (SELECT batch_no, count(*)::BIGINT AS records FROM raw_lines GROUP BY batch_no)
+SELECT batch_no, records,
+       (sum(records) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS total_records
+FROM per_batch"""
