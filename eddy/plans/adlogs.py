@@ -16,7 +16,7 @@ from eddy.operators.aggregates import top_k
 from eddy.operators.joins import merge_metrics
 from eddy.operators.sinks import write_table
 from eddy.session import work_dir
-from eddy.sources.tables import read_table
+from eddy.sources.tables import read_table, spread
 
 # Zero-based field positions of each log kind: time, line item, account, group, cost.
 LAYOUTS = {
@@ -27,52 +27,49 @@ LAYOUTS = {
 KEYS = ["hour", "line_item", "account", "ad_group"]
 
 
-def _field(name: str) -> F.Column:
-    """The field ``name`` of the line's kind; null when the kind lacks it or the line is short."""
+def _position(name: str) -> F.Column:
+    """Zero-based position of field ``name`` for the line's kind (null if the kind lacks it)."""
     expr = None
     for kind, layout in LAYOUTS.items():
         if name in layout:
-            value = F.get(F.col("_f"), layout[name])
-            expr = F.when(F.col("kind") == kind, value) if expr is None else expr.when(F.col("kind") == kind, value)
+            pos = F.lit(layout[name])
+            expr = F.when(F.col("kind") == kind, pos) if expr is None else expr.when(F.col("kind") == kind, pos)
     return expr
 
 
 def parse_lines(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed rows and rejected rows of ``logs`` (log_id, kind, line).
 
-    A narrow projection: parsing runs in the scan's stage, as JVM expressions.
+    The line is split once; fields are picked by a position that depends on the kind.  The
+    acceptance test refers to the split only three times (field count, time, cost), because
+    Spark pushes the filter below the projection and repeats what it refers to.  A narrow
+    projection: parsing runs in the scan's stage, as JVM expressions.
     """
+    needed = F.greatest(*[_position(n) for n in ("time", "line_item", "account", "ad_group")]) + 1
+    needed = F.greatest(needed, F.coalesce(_position("cost") + 1, F.lit(0)))
     fields = logs.withColumn("_f", java_split(F.col("line"), TAB))
-    typed = fields.select(
-        "log_id",
-        "kind",
-        "line",
-        _field("time").alias("_time"),
-        _field("line_item").alias("line_item"),
-        _field("account").alias("account"),
-        _field("ad_group").alias("ad_group"),
-        _field("cost").alias("_cost_text"),
-    ).withColumn("cost", parse_integer("_cost_text"))
+    time_text = F.get(F.col("_f"), _position("time"))
+    cost = parse_integer(F.get(F.col("_f"), _position("cost")))
     ok = (
         F.col("kind").isin(*LAYOUTS)
-        & F.col("_time").isNotNull()
-        & (F.length("_time") >= 13)
-        & F.col("line_item").isNotNull()
-        & F.col("account").isNotNull()
-        & F.col("ad_group").isNotNull()
-        & ((F.col("kind") != "bill") | F.col("cost").isNotNull())
+        & (F.size("_f") >= needed)
+        & (F.length(time_text) >= 13)
+        & ((F.col("kind") != "bill") | cost.isNotNull())
     )
-    ok = F.coalesce(ok, F.lit(False))
-    marked = typed.withColumn("_ok", ok)
+    marked = fields.withColumn("_ok", F.coalesce(ok, F.lit(False)))
     parsed = marked.where("_ok").select(
-        "log_id", "kind", F.substring("_time", 1, 13).alias("hour"), "line_item", "account", "ad_group", "cost"
+        "log_id",
+        "kind",
+        F.substring(time_text, 1, 13).alias("hour"),
+        *[F.get(F.col("_f"), _position(n)).alias(n) for n in ("line_item", "account", "ad_group")],
+        cost.alias("cost"),
     )
     rejected = marked.where(~F.col("_ok")).select("log_id", "kind", "line")
     return parsed, rejected
 
 
 def ad_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "ad_logs", ["log_id", "kind", "line"])
+    return spread(read_table(spark, tables_dir, "ad_logs", ["log_id", "kind", "line"]))
 
 
 def parse_ad_logs(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:

@@ -23,14 +23,15 @@ from eddy.operators.tokens import tokenize
 from eddy.operators.windows import gapped_windowed, windowed
 from eddy.session import work_dir
 from eddy.plans.sqltext import COMMA_SQL, SPACE_SQL, split_sql, tokens_sql
-from eddy.sources.tables import read_table
+from eddy.sources.tables import read_table, spread
 
 LINE_COLUMNS = ("line_id", "batch_no", "arrived_at", "line")
 
 
 def feed_lines(spark: SparkSession, tables_dir: str, feed: str, columns=LINE_COLUMNS) -> DataFrame:
-    """Rows of one feed of ``raw_lines``; the feed filter is pushed into the Parquet scan."""
-    return read_table(spark, tables_dir, "raw_lines").where(F.col("feed") == feed).select(*columns)
+    """Rows of one feed of ``raw_lines``; the feed filter is pushed into the Parquet scan, and
+    a small input is spread over the cores before the CPU-heavy tokenizing."""
+    return spread(read_table(spark, tables_dir, "raw_lines").where(F.col("feed") == feed).select(*columns))
 
 
 def word_counts(lines: DataFrame, sep: str, keys=(), word: str = "word", name: str = "count") -> DataFrame:

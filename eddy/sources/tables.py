@@ -73,3 +73,17 @@ def read_table(
     if columns is not None:
         df = df.select(*columns)
     return df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread ``df`` over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+
+    For CPU-heavy per-row work (parsing, tokenizing) right after a scan.  A large input is
+    already split into many scan tasks and is returned untouched; only an input read by
+    fewer tasks than there are cores (a small file in one row group) is redistributed
+    round-robin, which costs one shuffle of that small input.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
