@@ -42,9 +42,10 @@ def data_root():
     return root
 
 
-@pytest.fixture(scope="session")
-def tables_dir(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables_dir(request, data_root):
+    """The sf0.01 tables, and the small copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, request.param)
 
 
 @pytest.fixture(scope="session")
@@ -91,3 +92,12 @@ def assert_same(spark_df, duck_con, sql: str):
     missing = want - got
     extra = got - want
     assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+
+
+def make_tables(spark, folder: str, tables: dict) -> str:
+    """Write small invented tables (name -> list of row tuples) with their declared schemas."""
+    from eddy.sources.tables import SCHEMAS
+
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    return folder
