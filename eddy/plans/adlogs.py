@@ -38,7 +38,7 @@ def _position(name: str) -> F.Column:
 
 
 def parse_lines(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed rows and rejected rows of ``logs`` (log_id, kind, line).
+    """Typed rows and rejected rows (log_id, kind, line, reason) of ``logs`` (log_id, kind, line).
 
     The line is split once; fields are picked by a position that depends on the kind.  The
     acceptance test refers to the split only three times (field count, time, cost), because
@@ -50,21 +50,21 @@ def parse_lines(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
     fields = logs.withColumn("_f", java_split(F.col("line"), TAB))
     time_text = F.get(F.col("_f"), _position("time"))
     cost = parse_integer(F.get(F.col("_f"), _position("cost")))
-    ok = (
-        F.col("kind").isin(*LAYOUTS)
-        & (F.size("_f") >= needed)
-        & (F.length(time_text) >= 13)
-        & ((F.col("kind") != "bill") | cost.isNotNull())
+    reason = (
+        F.when(~F.coalesce(F.col("kind").isin(*LAYOUTS), F.lit(False)), F.lit("unknown_kind"))
+        .when(F.size("_f") < needed, F.lit("missing_field"))
+        .when(F.length(time_text) < 13, F.lit("short_time"))
+        .when((F.col("kind") == "bill") & cost.isNull(), F.lit("bad_cost"))
     )
-    marked = fields.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    parsed = marked.where("_ok").select(
+    marked = fields.withColumn("_reason", reason)
+    parsed = marked.where(F.col("_reason").isNull()).select(
         "log_id",
         "kind",
         F.substring(time_text, 1, 13).alias("hour"),
         *[F.get(F.col("_f"), _position(n)).alias(n) for n in ("line_item", "account", "ad_group")],
         cost.alias("cost"),
     )
-    rejected = marked.where(~F.col("_ok")).select("log_id", "kind", "line")
+    rejected = marked.where(F.col("_reason").isNotNull()).select("log_id", "kind", "line", F.col("_reason").alias("reason"))
     return parsed, rejected
 
 
@@ -101,6 +101,12 @@ def hourly_report_by_join(parsed: DataFrame) -> DataFrame:
     return merge_metrics({"views": views, "clicks": clicks, "cost": cost}, KEYS)
 
 
+def ad_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rejected ad-server lines with the reason each was set aside."""
+    _, rejected = parse_lines(ad_logs(spark, tables_dir))
+    return rejected
+
+
 def ad_hourly_report(
     spark: SparkSession, tables_dir: str, out_path: str | None = None, quarantine_path: str | None = None
 ) -> DataFrame:
@@ -177,3 +183,12 @@ RUNNING_LINE_ITEM_COST_SQL = PARSED_AD_LOGS_SQL + """, hourly AS (
 SELECT line_item, hour, cost,
        (sum(cost) OVER (PARTITION BY line_item ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS running_cost
 FROM hourly"""
+
+AD_LOG_QUARANTINE_SQL = PARSED_AD_LOGS_SQL.replace("""), accepted AS (SELECT * FROM parsed WHERE kind <> 'bill' OR cost IS NOT NULL)""", ")") + """
+SELECT s.log_id, s.kind, a.line,
+       CASE WHEN s.kind IS NULL OR s.kind NOT IN ('view', 'click', 'bill') THEN 'unknown_kind'
+            WHEN len(s.f) < CASE s.kind WHEN 'view' THEN 13 ELSE 7 END THEN 'missing_field'
+            WHEN length(CASE s.kind WHEN 'bill' THEN s.f[7] ELSE s.f[1] END) < 13 THEN 'short_time'
+            ELSE 'bad_cost' END AS reason
+FROM split s JOIN ad_logs a USING (log_id)
+WHERE s.log_id NOT IN (SELECT log_id FROM parsed WHERE kind <> 'bill' OR cost IS NOT NULL)"""

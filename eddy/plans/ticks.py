@@ -35,17 +35,21 @@ def parse_ticks(lines: DataFrame, base_ms: int = BASE_MS) -> tuple[DataFrame, Da
     pieces = lines.withColumn("_p", java_split(F.col("line"), AT))
     seconds = parse_integer(F.get(F.col("_p"), 1))
     event_ms = F.try_add(F.lit(base_ms), F.try_multiply(seconds, F.lit(1000)))
-    marked = pieces.withColumn("event_ms", event_ms).withColumn(
-        "_ok", F.coalesce(F.abs("event_ms") <= F.lit(MAX_MS), F.lit(False))
+    reason = (
+        F.when(F.col("line").isNull(), F.lit("null_line"))
+        .when(F.size("_p") < 2, F.lit("no_seconds"))
+        .when(seconds.isNull(), F.lit("bad_seconds"))
+        .when(~F.coalesce(F.abs("event_ms") <= F.lit(MAX_MS), F.lit(False)), F.lit("out_of_range"))
     )
-    parsed = marked.where("_ok").select(
+    marked = pieces.withColumn("event_ms", event_ms).withColumn("_reason", reason)
+    parsed = marked.where(F.col("_reason").isNull()).select(
         "line_id",
         F.col("_p")[0].alias("key"),
         "event_ms",
         F.timestamp_millis("event_ms").alias("event_time"),
         "arrived_at",
     )
-    rejected = marked.where(~F.col("_ok")).select("line_id", "line")
+    rejected = marked.where(F.col("_reason").isNotNull()).select("line_id", "line", F.col("_reason").alias("reason"))
     return parsed, rejected
 
 
@@ -53,6 +57,12 @@ def _ticks(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return parse_ticks(feed_lines(spark, tables_dir, "ticks", ("line_id", "arrived_at", "line")))
 
 
+def tick_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tick lines that do not parse, with the reason."""
+    _, rejected = _ticks(spark, tables_dir)
+    return rejected
+
+
 def parse_tick_lines(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Typed ticks; lines that do not parse are written to a quarantine table."""
     parsed, rejected = _ticks(spark, tables_dir)
@@ -171,3 +181,11 @@ SELECT key, make_timestamp(ws * 1000) AS window_start, firing::INTEGER AS firing
 UNION ALL
 SELECT l.key, make_timestamp(l.ws * 1000), (l.j + CASE WHEN w.on_time > 0 THEN 1 ELSE 0 END)::INTEGER, (w.on_time + l.j)::BIGINT, l.line_id
 FROM late l JOIN win w ON w.key = l.key AND w.ws = l.ws"""
+
+TICK_QUARANTINE_SQL = """WITH t AS (
+    SELECT line_id, line, CASE WHEN line = '' THEN [''] WHEN rtrim(line, '@') = '' THEN []::VARCHAR[]
+        ELSE list_slice(string_split(line, '@'), 1, len(string_split(line, '@')) - (length(line) - length(rtrim(line, '@')))) END AS p
+    FROM raw_lines WHERE feed = 'ticks'
+)
+SELECT line_id, line, CASE WHEN line IS NULL THEN 'null_line' WHEN len(p) < 2 THEN 'no_seconds' ELSE 'bad_seconds' END AS reason
+FROM t WHERE line IS NULL OR len(p) < 2 OR NOT regexp_full_match(p[2], '[+-]?[0-9]+') OR TRY_CAST(p[2] AS BIGINT) IS NULL"""
