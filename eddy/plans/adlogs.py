@@ -40,10 +40,11 @@ def _position(name: str) -> F.Column:
 def parse_lines(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed rows and rejected rows (log_id, kind, line, reason) of ``logs`` (log_id, kind, line).
 
-    The line is split once; fields are picked by a position that depends on the kind.  The
-    acceptance test refers to the split only three times (field count, time, cost), because
-    Spark pushes the filter below the projection and repeats what it refers to.  A narrow
-    projection: parsing runs in the scan's stage, as JVM expressions.
+    The line is split once; fields are picked by a position that depends on the kind.
+    Accepted and rejected rows are emitted through ``inline`` of a one-element (or empty)
+    array rather than a filter: Catalyst pushes a filter below the projection that split
+    the line (and below any repartition), repeating the split for every field it tests;
+    a generator is not crossed, so the split runs once per row, wherever the rows are.
     """
     needed = F.greatest(*[_position(n) for n in ("time", "line_item", "account", "ad_group")]) + 1
     needed = F.greatest(needed, F.coalesce(_position("cost") + 1, F.lit(0)))
@@ -57,14 +58,17 @@ def parse_lines(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when((F.col("kind") == "bill") & cost.isNull(), F.lit("bad_cost"))
     )
     marked = fields.withColumn("_reason", reason)
-    parsed = marked.where(F.col("_reason").isNull()).select(
+    record = F.struct(
         "log_id",
         "kind",
         F.substring(time_text, 1, 13).alias("hour"),
         *[F.get(F.col("_f"), _position(n)).alias(n) for n in ("line_item", "account", "ad_group")],
         cost.alias("cost"),
     )
-    rejected = marked.where(F.col("_reason").isNotNull()).select("log_id", "kind", "line", F.col("_reason").alias("reason"))
+    parsed = marked.select(F.inline(F.when(F.col("_reason").isNull(), F.array(record))))
+    rejected = marked.select(
+        F.inline(F.when(F.col("_reason").isNotNull(), F.array(F.struct("log_id", "kind", "line", F.col("_reason").alias("reason")))))
+    )
     return parsed, rejected
 
 

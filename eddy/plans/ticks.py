@@ -42,14 +42,19 @@ def parse_ticks(lines: DataFrame, base_ms: int = BASE_MS) -> tuple[DataFrame, Da
         .when(~F.coalesce(F.abs("event_ms") <= F.lit(MAX_MS), F.lit(False)), F.lit("out_of_range"))
     )
     marked = pieces.withColumn("event_ms", event_ms).withColumn("_reason", reason)
-    parsed = marked.where(F.col("_reason").isNull()).select(
+    record = F.struct(
         "line_id",
         F.col("_p")[0].alias("key"),
         "event_ms",
         F.timestamp_millis("event_ms").alias("event_time"),
         "arrived_at",
     )
-    rejected = marked.where(F.col("_reason").isNotNull()).select("line_id", "line", F.col("_reason").alias("reason"))
+    # Emitted through a generator, not a filter, so the split is not repeated (see
+    # eddy.plans.adlogs.parse_lines).
+    parsed = marked.select(F.inline(F.when(F.col("_reason").isNull(), F.array(record))))
+    rejected = marked.select(
+        F.inline(F.when(F.col("_reason").isNotNull(), F.array(F.struct("line_id", "line", F.col("_reason").alias("reason")))))
+    )
     return parsed, rejected
 
 
