@@ -42,7 +42,7 @@ def replay_feed(spark: SparkSession, tables_dir: str, feed: str | None, path: st
     else:
         lines = feed_lines(spark, tables_dir, feed)
     replay_files(lines, path, ORDER, files=files)
-    return stream_files(spark, path, LINE_SCHEMA, files_per_batch=max(1, files // 4))
+    return stream_files(spark, path, LINE_SCHEMA, files_per_batch=max(1, files // 2))
 
 
 # Running word totals --------------------------------------------------------------------
