@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eddy.functions.text import COMMA, SPACE, java_split, utf16_length
+from eddy.functions.text import COMMA, SPACE, utf16_length
 from eddy.operators.aggregates import count_by_key, top_k
 from eddy.operators.joins import exclude_keys, only_keys
 from eddy.operators.running import global_rank, running_aggregate
@@ -185,9 +185,11 @@ def approx_top_words_per_day(
     lines = feed_lines(spark, tables_dir, "docs", ("arrived_at", "line"))
     tokens = tokenize(lines, "line", SPACE, keep=["arrived_at"], token="word", position=None)
     per_word = tokens.groupBy(F.to_date("arrived_at").alias("day"), "word").agg(F.count(F.lit(1)).alias("n"))
-    per_day = Window.partitionBy("day")
+    # One row per day: joined back instead of a window over the day, which would send every
+    # word of a day through one task.
+    day_totals = per_word.groupBy("day").agg(F.sum("n").alias("_day_total"))
     return (
-        per_word.withColumn("_day_total", F.sum("n").over(per_day))
+        per_word.join(day_totals, "day")
         .where(F.col("n") >= F.col("_day_total") * F.lit(share))
         .select("day", "word", F.col("n").cast("double").alias("est_count"))
     )
