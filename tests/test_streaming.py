@@ -105,3 +105,21 @@ def test_outbreak_stream_alerts_per_batch(spark, tmp_path):
     alerts = stream_events.stored_alerts(spark, f"{base}/alerts").collect()
     assert sorted(r["count"] for r in alerts) == [3, 4]
     assert {r.alert for r in alerts} == {"Outbreak detected for [SF:322:429996]"}
+
+
+def test_outbreak_stream_with_watermark_counts_the_same(spark, tmp_path):
+    sites = [("SF", -31.4250142, -62.0841809), ("LA", -34.05374, -118.24307)]
+    reports = [(i, i, -30.0, -62.0, 1547985600000 + i * 600_000, "322") for i in range(12)]
+    folder = make_tables(spark, str(tmp_path / "tables"), {"sites": sites, "diagnosis_events": reports})
+    base = str(tmp_path / "out")
+    staged = replay_files(spark.read.parquet(f"{folder}/diagnosis_events.parquet"), f"{base}/in", ["batch_no"], files=3)
+    from eddy.sources.tables import SCHEMAS
+
+    stream = stream_files(spark, staged, SCHEMAS["diagnosis_events"], files_per_batch=1)
+    stream_events.run_outbreak_detection(
+        stream, spark.read.parquet(f"{folder}/sites.parquet"), f"{base}/changes", f"{base}/alerts", f"{base}/ckpt",
+        threshold=100, watermark="2 hours",
+    )
+    stored = read_epochs(spark, f"{base}/changes", stream_events.OUTBREAK_SCHEMA)
+    final = {(r.hour, r["count"]) for r in stored.groupBy("hour").agg(F.max("count").alias("count")).collect()}
+    assert final == {(429996, 6), (429997, 6)}
