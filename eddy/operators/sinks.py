@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = (), mode: str = "overwrite") -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = (), mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and return the stored table read back.
 
     Reading the stored copy cuts the lineage: later steps start from the files instead of
-    recomputing the plan, and a lost executor costs a re-read, not a recomputation.
+    recomputing the plan, and a lost executor costs a re-read, not a recomputation.  By
+    default an existing ``path`` is an error, never silently replaced.
     """
     writer = df.write.mode(mode)
     parts = list(partition_by)
@@ -50,8 +51,7 @@ def write_window_files(
     (
         framed.repartition("window", "_shard")
         .select("window", "value")
-        .write.mode("overwrite")
-        .partitionBy("window")
+        .write.partitionBy("window")
         .text(path)
     )
 

@@ -122,7 +122,7 @@ def tick_late_window_report(spark: SparkSession, tables_dir: str, out_path: str
     parsed, rejected = _ticks(spark, tables_dir)
     write_table(rejected, f"{base}/quarantine")
     report = write_table(window_report(labelled_ticks(parsed)), f"{base}/windows")
-    report.select("report").write.mode("overwrite").text(f"{base}/report_lines")
+    report.select("report").write.text(f"{base}/report_lines")
     return report
 
 

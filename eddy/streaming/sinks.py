@@ -15,7 +15,11 @@ def epoch_schema(schema: StructType) -> StructType:
 
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
-    """Store ``df`` as partition ``epoch=epoch_id`` of ``path``, replacing an earlier attempt."""
+    """Store ``df`` as partition ``epoch=epoch_id`` of ``path``, replacing an earlier attempt.
+
+    Only that one partition is replaced (dynamic partition overwrite): it can only hold
+    what an earlier attempt of the same micro-batch of this query wrote.
+    """
     (
         df.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
         .write.mode("overwrite")

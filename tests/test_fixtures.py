@@ -41,19 +41,19 @@ def test_split_keeps_a_final_line_break_piece(spark):
 
 
 def test_utf16_length(spark):
-    df = spark.createDataFrame([("spark",), ("é",), ("😀",), ("",)], "w string")
-    assert [r.n for r in df.select(utf16_length("w").alias("n")).collect()] == [5, 1, 2, 0]
+    df = spark.createDataFrame([("ash",), ("é",), ("😀",), ("",)], "w string")
+    assert [r.n for r in df.select(utf16_length("w").alias("n")).collect()] == [3, 1, 2, 0]
 
 
 def test_word_count_of_the_three_line_file(spark, tmp_path):
     # Made-up tag lines for the test.
-    lines = ["flume,zookeeper,spark", "spark,hodoop,storm", "storm,flume"]
+    lines = ["oak,elm,ash", "ash,yew,fir", "fir,oak"]
     folder = make_tables(spark, str(tmp_path), {
         "raw_lines": [(i, "tags", 0, at(i), line) for i, line in enumerate(lines)],
-        "blocked_words": [("hadoop",), ("spark",)],
+        "blocked_words": [("pine",), ("ash",)],
     })
     counts = {r.word: r["count"] for r in words.batch_word_count(spark, folder).collect()}
-    assert counts == {"flume": 2, "spark": 2, "storm": 2, "zookeeper": 1, "hodoop": 1}
+    assert counts == {"oak": 2, "ash": 2, "fir": 2, "elm": 1, "yew": 1}
     rejected = words.rejected_word_total(spark, folder).collect()
     assert [(r.rejected, r.running_rejected) for r in rejected] == [(2, 2)]
 
@@ -118,6 +118,7 @@ def test_ad_report_from_log_lines(spark, tmp_path):
 
 
 def test_lateness_sequence(spark, tmp_path):
+    # Made-up tick lines for the test, with three malformed ones at the end.
     seq = ["key1@0", "key1@13", "key1@9", "key1@20", "key1@5", "key1@24", "key1@6", "key1@25", "key1@7", "key1@30",
            "key1@", "@12", "key1@12.5"]
     folder = make_tables(spark, str(tmp_path), {
@@ -214,6 +215,7 @@ def test_batch_join_only_within_a_batch(spark):
 
 
 def test_request_totals(spark, tmp_path):
+    # Made-up sentences and requests for the test.
     sentences = ["the cow jumped over the moon", "the man went to the store and bought some candy",
                  "four score and seven years ago", "how many apples can you eat"]
     rows = [(i, "docs", 0, at(i), s) for i, s in enumerate(sentences)]
@@ -228,7 +230,7 @@ def test_request_totals(spark, tmp_path):
 
 @pytest.mark.parametrize("block", [1, 3600])
 def test_running_count_does_not_depend_on_blocks(spark, tmp_path, block):
-    rows = [(i, "docs", i // 3, at(i * 0.5), "storm flink blink" if i % 2 else "storm spark") for i in range(40)]
+    rows = [(i, "docs", i // 3, at(i * 0.5), "fir bay box" if i % 2 else "fir ash") for i in range(40)]
     folder = make_tables(spark, str(tmp_path), {"raw_lines": rows})
     got = words.running_count_per_token(spark, folder, block_seconds=block)
     per_word = {}

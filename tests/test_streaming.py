@@ -27,13 +27,13 @@ def _lines(spark, feed, texts, start=0):
 
 def test_word_totals_resume_without_double_counting(spark, tmp_path):
     base = str(tmp_path)
-    first = _lines(spark, "docs", ["storm flink blink", "spark storm"]).drop("feed")
-    second = _lines(spark, "docs", ["blink storm", "flink spark", ""], start=10).drop("feed")
+    first = _lines(spark, "docs", ["fir bay box", "ash fir"]).drop("feed")
+    second = _lines(spark, "docs", ["box fir", "bay ash", ""], start=10).drop("feed")
     replay_files(first, f"{base}/in", ["arrived_at", "line_id"], files=2)
     stream = stream_files(spark, f"{base}/in", stream_words.LINE_SCHEMA, files_per_batch=1)
     stream_words.run_word_totals(stream, f"{base}/changes", f"{base}/ckpt")
     after_first = {r.word: r["count"] for r in stream_words.latest_totals(spark, f"{base}/changes").collect()}
-    assert after_first == {"storm": 2, "flink": 1, "blink": 1, "spark": 1}
+    assert after_first == {"fir": 2, "bay": 1, "box": 1, "ash": 1}
     # Stop, new files arrive, resume from the same checkpoint.
     replay_files(second, f"{base}/in", ["arrived_at", "line_id"], files=2)
     stream = stream_files(spark, f"{base}/in", stream_words.LINE_SCHEMA, files_per_batch=1)
@@ -41,7 +41,7 @@ def test_word_totals_resume_without_double_counting(spark, tmp_path):
     # A run with nothing new changes nothing.
     stream_words.run_word_totals(stream, f"{base}/changes", f"{base}/ckpt")
     final = {r.word: r["count"] for r in stream_words.latest_totals(spark, f"{base}/changes").collect()}
-    assert final == {"storm": 3, "flink": 2, "blink": 2, "spark": 2, "": 1}
+    assert final == {"fir": 3, "bay": 2, "box": 2, "ash": 2, "": 1}
 
 
 def test_rewriting_a_batch_replaces_it(spark, tmp_path):
