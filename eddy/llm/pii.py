@@ -164,7 +164,7 @@ def fit_span_model(docs: DataFrame, max_docs: int = 20_000, precision: float = 0
     same = F.exists("base", lambda b: (b["kind"] == F.col("c.kind")) & (b["start"] == F.col("c.start")) & (b["end"] == F.col("c.end")))
     rows = spans.select("row.doc_id", "base", F.explode("candidates").alias("c"))
     rows = rows.select(*[f"c.{f}" for f in FEATURES], same.cast("double").alias("label"), (F.xxhash64("doc_id") % 2 == 0).alias("fitting"))
-    rows = stored(rows.coalesce(4))
+    rows = stored(rows).coalesce(4)
     counts = {r["label"]: r["count"] for r in rows.where("fitting").groupBy("label").count().collect()}
     if min(counts.get(0.0, 0), counts.get(1.0, 0)) == 0 or sum(counts.values()) < least_examples:
         return None
