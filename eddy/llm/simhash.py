@@ -67,7 +67,9 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2) -> DataFra
         F.struct(F.lit(segment * SEGMENT_BITS + bit).alias("bit"))
         for segment in range(SEGMENTS) for bit in range(SEGMENT_BITS)
     ]
-    visits = fingerprints.select("fp", F.explode(F.array(*balls, F.struct(F.lit(64).alias("bit")))).alias("v"))
+    # Each small row becomes 65 index entries, so the rows are first spread over all tasks.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    visits = fingerprints.select("fp").repartition(tasks).select("fp", F.explode(F.array(*balls, F.struct(F.lit(64).alias("bit")))).alias("v"))
     one_bit = "shiftleft(1L, v.bit)"
     visits = visits.select(
         F.expr(f"if(v.bit = 64, fp, fp ^ {one_bit})").alias("entry"),
