@@ -57,10 +57,11 @@ def language_profiles(docs: DataFrame, max_docs: int = 2_000) -> dict[str, np.nd
     About ``max_docs`` documents of each language are read, chosen by the hash of their id.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~is_held_out(F.col("doc_id")))
-    sizes = known.groupBy("lang").count()
-    share = (F.lit(float(max_docs)) / F.col("count")).alias("share")
+    shares = [F.lit(x) for r in known.groupBy("lang").count().collect() for x in (r["lang"], max_docs / r["count"])]
+    if not shares:
+        return {}
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = known.select("lang", "text", draw.alias("draw")).join(sizes.select("lang", share), "lang").where("draw < share")
+    sample = known.where(draw < F.create_map(*shares)[F.col("lang")]).select("lang", "text")
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
