@@ -42,9 +42,10 @@ def flattened_targets(cells: DataFrame, power: float = 0.7) -> DataFrame:
 
     Columns ``margin``, ``value`` and ``share``; the shares of a margin add up to one.
     """
-    sizes = [cells.groupBy(F.lit(m).alias("margin"), F.col(m).alias("value")).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("share")) for m in MARGINS]
-    totals = [s.groupBy("margin").agg(F.sum("share").alias("total")) for s in sizes]
-    return reduce(DataFrame.unionByName, [s.join(t, "margin").select("margin", "value", (F.col("share") / F.col("total")).alias("share")) for s, t in zip(sizes, totals)])
+    weight = F.pow(F.sum("tokens"), F.lit(power)).alias("weight")
+    sizes = reduce(DataFrame.unionByName, [cells.groupBy(F.col(m).alias("value")).agg(weight).withColumn("margin", F.lit(m)) for m in MARGINS])
+    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("margin"))
+    return sizes.select("margin", "value", share.alias("share"))
 
 
 def rake(cells: DataFrame, targets: DataFrame, fraction: float, rounds: int = 30, tolerance: float = 0.005) -> DataFrame:
