@@ -13,10 +13,11 @@ import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Regex, Tokenizer, decoders, normalizers, pre_tokenizers
+from tokenizers import Regex, Tokenizer, decoders, normalizers
 from tokenizers.models import BPE, Unigram
 
 from eddy.llm.inputs import read_corpus_table
@@ -26,7 +27,9 @@ UNIGRAM, MERGES = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 MODEL_FILE = "piece_bpe_32k.model"
 #: Characters encoded at a time; bounds the memory of the encodings.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
+#: Threads that encode one batch in a task.
+THREADS = 2
 
 
 def message_fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -111,9 +114,6 @@ def build_tokenizer(data: bytes) -> Tokenizer:
     if model.dummy_prefix:
         steps.append(normalizers.Prepend(" "))
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARK)])
-    if not any(MARK in text.lstrip(MARK) for text, _, kind in model.pieces if kind == NORMAL):
-        # No piece reaches over the start of a word, so words can be encoded one by one.
-        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARK}*[^{MARK}]+|{MARK}+"), "isolated")
     ends = [decoders.Strip(" ", 1, 0)] if model.dummy_prefix else []
     tokenizer.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse(), *ends])
     return tokenizer
@@ -138,19 +138,34 @@ def batches_of(texts: list[str]) -> Iterator[list[str]]:
         yield batch
 
 
+def task_tokenizer(model: bytes) -> Tokenizer:
+    """The tokenizer of one task, set to work on a batch with several threads."""
+    os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(THREADS))
+    return build_tokenizer(model)
+
+
+def encode_texts(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    """The token ids of each text; an empty text has none."""
+    found = iter(tokenizer.encode_batch_fast([t for t in texts if t], add_special_tokens=False))
+    return [next(found).ids if t else [] for t in texts]
+
+
 def encode_pieces(text: Column, model: bytes) -> Column:
-    """The token ids of each text; null texts have none, like empty ones."""
+    """A struct for each text: its ``token_ids``, and whether they decode to it (``round_trip``).
+
+    Null texts are taken as empty and have no tokens.
+    """
 
-    @F.pandas_udf("array<int>")
-    def encoded(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "true"
-        tokenizer = build_tokenizer(model)
+    @F.pandas_udf("token_ids array<int>, round_trip boolean")
+    def encoded(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tokenizer = task_tokenizer(model)
         for texts in series:
-            ids = []
+            ids, same = [], []
             for batch in batches_of([t or "" for t in texts]):
-                found = iter(tokenizer.encode_batch_fast([t for t in batch if t], add_special_tokens=False))
-                ids += [next(found).ids if t else [] for t in batch]
-            yield pd.Series(ids, dtype=object)
+                made = encode_texts(tokenizer, batch)
+                same += [a == b for a, b in zip(tokenizer.decode_batch(made, skip_special_tokens=False), batch)]
+                ids += [np.array(x, dtype=np.int32) for x in made]
+            yield pd.DataFrame({"token_ids": ids, "round_trip": same})
 
     return encoded(text)
 
@@ -160,8 +175,7 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
 
     @F.pandas_udf("string")
     def decoded(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "true"
-        tokenizer = build_tokenizer(model)
+        tokenizer = task_tokenizer(model)
         for lists in series:
             yield pd.Series(tokenizer.decode_batch([[] if x is None else list(x) for x in lists], skip_special_tokens=False), dtype=object)
 
@@ -170,9 +184,8 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
 
 def tokenize_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id``, ``token_ids``, ``n_tokens`` and whether the ids decode to the same text."""
-    coded = docs.select("doc_id", "text", encode_pieces(F.col("text"), model).alias("token_ids"))
-    same = decode_pieces(F.col("token_ids"), model) == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("round_trip"))
+    coded = docs.select("doc_id", encode_pieces(F.col("text"), model).alias("t"))
+    return coded.select("doc_id", "t.token_ids", F.size("t.token_ids").alias("n_tokens"), "t.round_trip")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
