@@ -15,8 +15,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Regex, Tokenizer, decoders, normalizers
 from tokenizers.models import BPE, Unigram
 
@@ -125,17 +128,11 @@ def read_model(model_file: str | None = None) -> bytes:
         return file.read()
 
 
-def batches_of(texts: list[str]) -> Iterator[list[str]]:
-    """``texts`` in order, in lists of about ``BLOCK`` characters."""
-    batch, size = [], 0
-    for text in texts:
-        batch.append(text)
-        size += len(text)
-        if size >= BLOCK:
-            yield batch
-            batch, size = [], 0
-    if batch:
-        yield batch
+def slices_of(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Start and length of consecutive slices of ``texts`` with about ``BLOCK`` characters."""
+    upto = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)) // BLOCK
+    starts = np.flatnonzero(np.diff(upto, prepend=-1))
+    yield from zip(starts.tolist(), np.diff(starts, append=len(texts)).tolist())
 
 
 def task_tokenizer(model: bytes) -> Tokenizer:
@@ -150,26 +147,6 @@ def encode_texts(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
     return [next(found).ids if t else [] for t in texts]
 
 
-def encode_pieces(text: Column, model: bytes) -> Column:
-    """A struct for each text: its ``token_ids``, and whether they decode to it (``round_trip``).
-
-    Null texts are taken as empty and have no tokens.
-    """
-
-    @F.pandas_udf("token_ids array<int>, round_trip boolean")
-    def encoded(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        tokenizer = task_tokenizer(model)
-        for texts in series:
-            ids, same = [], []
-            for batch in batches_of([t or "" for t in texts]):
-                made = encode_texts(tokenizer, batch)
-                same += [a == b for a, b in zip(tokenizer.decode_batch(made, skip_special_tokens=False), batch)]
-                ids += [np.array(x, dtype=np.int32) for x in made]
-            yield pd.DataFrame({"token_ids": ids, "round_trip": same})
-
-    return encoded(text)
-
-
 def decode_pieces(ids: Column, model: bytes) -> Column:
     """The text of each list of token ids; null lists give an empty text."""
 
@@ -183,9 +160,26 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
 
 
 def tokenize_documents(docs: DataFrame, model: bytes) -> DataFrame:
-    """``doc_id``, ``token_ids``, ``n_tokens`` and whether the ids decode to the same text."""
-    coded = docs.select("doc_id", encode_pieces(F.col("text"), model).alias("t"))
-    return coded.select("doc_id", "t.token_ids", F.size("t.token_ids").alias("n_tokens"), "t.round_trip")
+    """``doc_id``, ``token_ids``, ``n_tokens`` and ``round_trip`` for every row of ``docs``.
+
+    ``round_trip`` says whether the ids decode to the same text.  Null texts are taken as empty
+    and have no tokens.
+    """
+    fields = [T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("n_tokens", T.IntegerType()), T.StructField("round_trip", T.BooleanType())]
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = task_tokenizer(model)
+        for batch in batches:
+            for start, size in slices_of(batch.column(1)):
+                part = batch.slice(start, size)
+                texts = [t or "" for t in part.column(1).to_pylist()]
+                ids = encode_texts(tokenizer, texts)
+                same = [a == b for a, b in zip(tokenizer.decode_batch(ids, skip_special_tokens=False), texts)]
+                columns = [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int32()), pa.array(same)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids", "n_tokens", "round_trip"])
+
+    rows = docs.select("doc_id", "text")
+    return rows.mapInArrow(encoded, T.StructType([rows.schema["doc_id"], *fields]))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
