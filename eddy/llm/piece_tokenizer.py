@@ -122,6 +122,12 @@ def build_tokenizer(data: bytes) -> Tokenizer:
     return tokenizer
 
 
+def piece_bytes(model: PieceModel) -> list[bytes]:
+    """What each token id stands for in a text; control pieces stand for nothing."""
+    plain = lambda text: text.replace(MARK, " ").encode("utf-8")
+    return [{BYTE: lambda t: bytes([int(t[1:-1], 16)]), CONTROL: lambda t: b""}.get(kind, plain)(text) for text, _, kind in model.pieces]
+
+
 def read_model(model_file: str | None = None) -> bytes:
     """The bytes of a model file; by default the one in the folder that TOKENIZER_DIR names."""
     with open(model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as file:
@@ -162,19 +168,20 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
 def tokenize_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id``, ``token_ids``, ``n_tokens`` and ``round_trip`` for every row of ``docs``.
 
-    ``round_trip`` says whether the ids decode to the same text.  Null texts are taken as empty
+    ``round_trip`` says whether the pieces, joined, are the text again.  Null texts are taken as empty
     and have no tokens.
     """
     fields = [T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("n_tokens", T.IntegerType()), T.StructField("round_trip", T.BooleanType())]
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = task_tokenizer(model)
+        tokenizer, parsed = task_tokenizer(model), parse_model(model)
+        piece, before = piece_bytes(parsed), b" " if parsed.dummy_prefix else b""
         for batch in batches:
             for start, size in slices_of(batch.column(1)):
                 part = batch.slice(start, size)
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 ids = encode_texts(tokenizer, texts)
-                same = [a == b for a, b in zip(tokenizer.decode_batch(ids, skip_special_tokens=False), texts)]
+                same = [b"".join([piece[i] for i in x]) == (before + t.encode("utf-8") if t else b"") for x, t in zip(ids, texts)]
                 columns = [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int32()), pa.array(same)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids", "n_tokens", "round_trip"])
 
