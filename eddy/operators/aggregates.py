@@ -13,17 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Hint ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The count runs on the cluster; beyond the bound the join is left to the planner (and
-    AQE), which shuffles both sides instead of shipping a large table to every executor.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def count_by_key(df: DataFrame, keys: Sequence[str | Column], name: str = "count") -> DataFrame:
     """Rows per key."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

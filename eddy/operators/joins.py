@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.operators.aggregates import checked_broadcast
 
 
 def cogroup_lists(
@@ -64,16 +63,16 @@ def merge_metrics(parts: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFr
     )
 
 
-def exclude_keys(df: DataFrame, blocked: DataFrame, key: str, blocked_key: str, max_rows: int = 1_000_000) -> DataFrame:
+def exclude_keys(df: DataFrame, blocked: DataFrame, key: str, blocked_key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is not in ``blocked`` (exact, case-sensitive match).
 
-    The blocked set is broadcast after a size check, so the large side is never shuffled.
+    Spark broadcasts the blocked set when its size in bytes allows, and shuffles otherwise.
     """
-    blocked = checked_broadcast(blocked.select(F.col(blocked_key).alias(key)).distinct(), max_rows)
+    blocked = blocked.select(F.col(blocked_key).alias(key)).distinct()
     return df.join(blocked, key, "left_anti")
 
 
-def only_keys(df: DataFrame, blocked: DataFrame, key: str, blocked_key: str, max_rows: int = 1_000_000) -> DataFrame:
+def only_keys(df: DataFrame, blocked: DataFrame, key: str, blocked_key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is in ``blocked``: the complement of ``exclude_keys``."""
-    blocked = checked_broadcast(blocked.select(F.col(blocked_key).alias(key)).distinct(), max_rows)
+    blocked = blocked.select(F.col(blocked_key).alias(key)).distinct()
     return df.join(blocked, key, "left_semi")

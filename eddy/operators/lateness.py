@@ -71,30 +71,25 @@ def window_firings(
     at the end, with a null trigger.  Returns ``keys``, ``window_start_ms``, ``firing``,
     ``count`` and ``trigger_id``.
 
-    The row that first passes each window end is found through a table keyed by
-    "watermark level" (whole windows passed), whose size is bounded by the time span in
-    windows, not by the row count.
+    The row that first passes a window end is found among the "watermark levels" (whole
+    windows passed) that rows reached: the window takes the next reached level at or after
+    its end.  Levels that no row reached have no row here, however far apart events lie.
     """
     level = (F.col("watermark_ms") + 1 - F.pmod(F.col("watermark_ms") + 1, F.lit(window_ms))) / F.lit(window_ms)
     firsts = labelled.groupBy(level.cast("bigint").alias("_level")).agg(
         F.min_by(F.col(row_id), F.struct(*order)).alias("_first_id")
     )
-    # Each watermark level reached by some row covers the levels skipped before it.  The
-    # level table is small (one row per window length of time span), so its single-task
-    # ordering is cheap.
-    prev = F.lag("_level").over(Window.orderBy("_level"))
-    crossings = firsts.withColumn("_prev", prev).select(
-        F.explode(F.sequence(F.coalesce(F.col("_prev") + 1, F.col("_level")), F.col("_level"))).alias("_needed"),
-        "_first_id",
-    )
-
     kept = labelled.where(F.col("class") != "dropped")
     windows = kept.groupBy(*keys, "window_start_ms", "window_end_ms").agg(
         F.count(F.when(F.col("class") == "on_time", 1)).alias("_on_time")
     )
-    windows = windows.join(
-        crossings, (F.col("window_end_ms") / F.lit(window_ms)).cast("bigint") == F.col("_needed"), "left"
-    )
+    # Window ends and reached levels together in order: the next level's row is carried back
+    # to each end.  There is one row per distinct window length of time, not per event.
+    end_level = (F.col("window_end_ms") / F.lit(window_ms)).cast("bigint")
+    ends = windows.select(end_level.alias("_level")).distinct().join(firsts, "_level", "full")
+    onwards = Window.orderBy("_level").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    crossings = ends.select(F.col("_level").alias("_needed"), F.first("_first_id", ignorenulls=True).over(onwards).alias("_first_id"))
+    windows = windows.join(crossings, end_level == F.col("_needed"), "left")
     first = windows.where(F.col("_on_time") > 0).select(
         *keys,
         "window_start_ms",

@@ -26,8 +26,8 @@ def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = (), mode
 
 def window_folder(start: str, end: str) -> F.Column:
     """Folder name of a window: dated start and end without colons, e.g.
-    ``20260302T0000_20260302T0005``."""
-    fmt = "yyyyMMdd'T'HHmm"
+    ``20260302T000000_20260302T000500``."""
+    fmt = "yyyyMMdd'T'HHmmss"
     return F.concat(F.date_format(start, fmt), F.lit("_"), F.date_format(end, fmt))
 
 

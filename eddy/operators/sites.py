@@ -7,26 +7,9 @@ from pyspark.sql import functions as F
 
 from eddy.functions.geo import nearest_site
 
-# Reference sites are few (a handful of cities); more than this is refused rather than
-# shipped to every task inside the plan.
-MAX_SITES = 100_000
-
-
 def site_array(sites: DataFrame) -> Column:
-    """The whole site table as one array value, computed once as a scalar subquery.
-
-    The subquery result is sent to the tasks with the plan, like a broadcast; its size is
-    checked: more than ``MAX_SITES`` sites raises an error instead of a huge plan.
-    """
-    packed = sites.agg(
-        F.when(
-            F.count(F.lit(1)) <= MAX_SITES,
-            F.sort_array(F.collect_list(F.struct("site", "lat", "lng"))),
-        )
-        .otherwise(F.raise_error(F.lit(f"site table exceeds {MAX_SITES} rows")))
-        .alias("sites")
-    )
-    return packed.scalar()
+    """The whole site table as one array value, computed once as a scalar subquery."""
+    return sites.agg(F.sort_array(F.collect_list(F.struct("site", "lat", "lng"))).alias("sites")).scalar()
 
 
 def label_sites(

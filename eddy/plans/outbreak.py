@@ -109,7 +109,11 @@ def outbreak_alert_log(spark: SparkSession, tables_dir: str, threshold: int = 10
     Per-batch counts are small (one row per key and batch); the running count per key is a
     window over them, ordered by batch.
     """
-    per_batch = outbreak_counts_per_batch(spark, tables_dir, max_code)
+    return alerts_above(outbreak_counts_per_batch(spark, tables_dir, max_code), threshold)
+
+
+def alerts_above(per_batch: DataFrame, threshold: int) -> DataFrame:
+    """The alerts of per-batch counts ``n``: batches that take or keep a key above ``threshold``."""
     upto = Window.partitionBy("site", "diagnosis_code", "hour").orderBy("batch_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -16,7 +16,7 @@ from eddy.plans.words import feed_lines
 def parse_staff(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted messages ``(line_id, batch_no, name, age, title, tel)`` and rejected lines."""
     marked = lines.withColumn("_p", java_split(F.col("line"), SPACE)).withColumn(
-        "_ok", F.coalesce(F.size("_p") == 4, F.lit(False))
+        "_ok", F.coalesce((F.size("_p") == 4) & ~F.array_contains("_p", ""), F.lit(False))
     )
     accepted = marked.where("_ok").select(
         "line_id",

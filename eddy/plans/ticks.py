@@ -15,7 +15,7 @@ from eddy.functions.text import AT, java_split, parse_integer
 from eddy.operators.lateness import label_lateness, window_firings
 from eddy.operators.sinks import write_table
 from eddy.plans.words import feed_lines
-from eddy.session import work_dir
+from eddy.session import checkpoint_root, work_dir
 
 # Base instant of the tick seconds: 2019-01-20 12:00 UTC in epoch milliseconds.
 BASE_MS = 1_547_985_600_000
@@ -23,7 +23,7 @@ WINDOW_MS = 10_000
 DISORDER_MS = 10_000
 LATENESS_MS = 5_000
 # Largest epoch-millisecond magnitude a timestamp can hold.
-MAX_MS = 9_223_372_036_854
+MAX_MS = 9_223_372_036_854_775
 
 
 def parse_ticks(lines: DataFrame, base_ms: int = BASE_MS) -> tuple[DataFrame, DataFrame]:
@@ -128,9 +128,10 @@ def tick_late_window_report(spark: SparkSession, tables_dir: str, out_path: str
 
 def tick_window_firings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sequence of window results of a lateness-aware counter: one first firing, then
-    one refiring per accepted late tick."""
+    one refiring per accepted late tick.  The labelled ticks are computed once and stored."""
+    checkpoint_root(spark)
     parsed, _ = _ticks(spark, tables_dir)
-    firings = window_firings(labelled_ticks(parsed), ["key"], ["arrived_at", "line_id"], "line_id", WINDOW_MS)
+    firings = window_firings(labelled_ticks(parsed).checkpoint(), ["key"], ["arrived_at", "line_id"], "line_id", WINDOW_MS)
     return firings.select(
         "key",
         F.timestamp_millis("window_start_ms").alias("window_start"),

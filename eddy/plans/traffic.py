@@ -3,9 +3,8 @@ area traffic files.
 
 The lookup is a small, fixed reference file (about two thousand lines).  An ip listed
 with two or more different areas is ambiguous and left out; identical repeats count once.
-After that each ip has one area, so a hit matches at most one lookup row.  The lookup is
-broadcast after a size check, so the hits - including the one address that sends a tenth
-of them - are never shuffled for the join.
+After that each ip has one area, so a hit matches at most one lookup row.  Spark broadcasts
+the lookup while its size in bytes allows, and then the hits are not shuffled.
 """
 
 from __future__ import annotations
@@ -14,14 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.functions.text import TAB, java_split
-from eddy.operators.aggregates import checked_broadcast
-from eddy.operators.sinks import write_window_files
+from eddy.operators.sinks import write_table, write_window_files
 from eddy.operators.windows import windowed
 from eddy.session import work_dir
 from eddy.sources.tables import read_table
 
-LOOKUP_BROADCAST_ROWS = 5_000_000
-
 
 def load_lookup(lines: DataFrame) -> DataFrame:
     """``(line_no, ip, area)`` from lines with exactly two tab-separated pieces, exact text."""
@@ -44,7 +40,7 @@ def load_area_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checked_broadcast(lookup_status(load_area_lookup(spark, tables_dir)), LOOKUP_BROADCAST_ROWS)
+    return lookup_status(load_area_lookup(spark, tables_dir))
 
 
 def _hits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,28 +91,15 @@ def area_traffic_files(
 ) -> DataFrame:
     """Hits per area and window, written as ``area<TAB>hits`` text, one folder per window.
 
-    Returns the counts read back from the written files, so what is returned is exactly
-    what was delivered.
+    The counts are stored once, as a table beside the folders; the text is written from that
+    table, and the table is returned.
     """
     out = out_path or work_dir(spark, "area_traffic")
     counts = area_window_counts(_hits(spark, tables_dir), _status(spark, tables_dir), size)
     line = F.concat_ws("\t", F.col("area"), F.col("hits").cast("string"))
-    write_window_files(counts, out, line, F.col("area"), shards)
-    return read_window_files(spark, out)
-
-
-def read_window_files(spark: SparkSession, path: str) -> DataFrame:
-    """Parse the window folders written by ``area_traffic_files`` back into counts."""
-    text = spark.read.text(path)
-    bounds = F.split(F.col("window"), "_")
-    fmt = "yyyyMMdd'T'HHmm"
-    pieces = F.split(F.col("value"), "\t")
-    return text.select(
-        F.to_timestamp(bounds[0], fmt).alias("window_start"),
-        F.to_timestamp(bounds[1], fmt).alias("window_end"),
-        F.element_at(pieces, 1).alias("area"),
-        F.element_at(pieces, -1).cast("bigint").alias("hits"),
-    )
+    stored = write_table(counts, f"{out}/_counts")
+    write_window_files(stored, f"{out}/windows", line, F.col("area"), shards)
+    return stored
 
 
 # Reference SQL (DuckDB dialect) --------------------------------------------------------

@@ -28,10 +28,14 @@ from eddy.sources.tables import read_table, spread
 LINE_COLUMNS = ("line_id", "batch_no", "arrived_at", "line")
 
 
-def feed_lines(spark: SparkSession, tables_dir: str, feed: str, columns=LINE_COLUMNS) -> DataFrame:
-    """Rows of one feed of ``raw_lines``; the feed filter is pushed into the Parquet scan, and
-    a small input is spread over the cores before the CPU-heavy tokenizing."""
-    return spread(read_table(spark, tables_dir, "raw_lines").where(F.col("feed") == feed).select(*columns))
+def feed_lines(spark: SparkSession, tables_dir: str, feed: str, columns=LINE_COLUMNS, spread_small: bool = True) -> DataFrame:
+    """Rows of one feed of ``raw_lines``; the feed filter is pushed into the Parquet scan.
+
+    With ``spread_small``, an input of fewer partitions than cores is spread over the cores
+    before the CPU-heavy tokenizing.
+    """
+    lines = read_table(spark, tables_dir, "raw_lines").where(F.col("feed") == feed).select(*columns)
+    return spread(lines) if spread_small else lines
 
 
 def word_counts(lines: DataFrame, sep: str, keys=(), word: str = "word", name: str = "count") -> DataFrame:
@@ -74,7 +78,7 @@ def partition_render(spark: SparkSession, tables_dir: str, partitions: int | Non
     ``partitions`` re-spreads the words evenly first; by default the scan's partitions
     are used as they are.
     """
-    words = tokenize(feed_lines(spark, tables_dir, "tags", ("line",)), "line", COMMA, token="word", position=None)
+    words = tokenize(feed_lines(spark, tables_dir, "tags", ("line",), spread_small=False), "line", COMMA, token="word", position=None)
     if partitions:
         words = words.repartition(partitions)
     return render_partitions(words, "word")

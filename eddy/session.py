@@ -23,8 +23,12 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with UTC time, AQE and skew-join handling switched on."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 200, **conf: str) -> SparkSession:
+    """A session with UTC time, AQE and skew-join handling switched on.
+
+    Adaptive execution merges small shuffle partitions but adds none, so a large input needs
+    ``shuffle_partitions`` of a few for each core of the cluster.
+    """
     builder = SparkSession.builder.master(master).appName("eddy")
     settings = dict(DEFAULT_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -2,6 +2,6 @@
 streaming job."""
 
 from eddy.sources.tables import SCHEMAS, read_table, table_path
-from eddy.sources.replay import replay_files, stream_files
+from eddy.sources.replay import stream_files, stream_table
 
-__all__ = ["SCHEMAS", "read_table", "table_path", "replay_files", "stream_files"]
+__all__ = ["SCHEMAS", "read_table", "table_path", "stream_table", "stream_files"]

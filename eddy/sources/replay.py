@@ -1,45 +1,28 @@
-"""Replay a stored table through a streaming job.
-
-``replay_files`` lays a table out as ordered Parquet files: rows are range-partitioned on
-the order columns, so each file holds one contiguous slice of the order and every value of
-the first order column (for example a batch number) lies in exactly one file.  A stream
-over the folder (``stream_files``) then takes a set number of files per micro-batch.
+"""Stored tables and files as streams.
 
 Jobs in this package never rely on the order in which files are picked up: batch
-membership and time are explicit columns, so a replay gives the same final state as a live
-run however the files are delivered.
+membership and time are explicit columns, so a stored table gives the same final state as a
+live run however its files are delivered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from eddy.sources.tables import SCHEMAS, table_path
+
 
-def replay_files(
-    df: DataFrame,
-    out_dir: str,
-    order_by: Sequence[str],
-    files: int = 8,
-    rows_per_file: int | None = None,
-    mode: str = "append",
-) -> str:
-    """Write ``df`` to ``out_dir`` as about ``files`` Parquet files in ``order_by`` order.
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1_000) -> DataFrame:
+    """The stored table ``name`` as a stream, read where it lies, ``max_files`` at a time.
 
-    ``rows_per_file`` caps the rows of one file (and therefore of one micro-batch when the
-    stream takes one file per trigger).  Returns ``out_dir``.
+    The checkpoint of a query remembers the files it has read, so a job that is stopped and
+    started again with its checkpoint goes on with the files that are left or new.
     """
-    writer = (
-        df.repartitionByRange(files, *order_by)
-        .sortWithinPartitions(*order_by)
-        .write.mode(mode)
-    )
-    if rows_per_file:
-        writer = writer.option("maxRecordsPerFile", rows_per_file)
-    writer.parquet(out_dir)
-    return out_dir
+    path = table_path(tables_dir, name)
+    # As a pattern, the path may be one file as well as a folder.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files).parquet(pattern)
 
 
 def stream_files(

@@ -43,6 +43,10 @@ SCHEMAS: dict[str, StructType] = {
         ("event_id", LongType()), ("batch_no", LongType()), ("lat", DoubleType()),
         ("lng", DoubleType()), ("event_ms", LongType()), ("diagnosis_code", StringType()),
     ),
+    "outbreak_reports": _schema(
+        ("event_id", LongType()), ("batch_no", LongType()), ("lat", DoubleType()),
+        ("lng", DoubleType()), ("event_ms", LongType()), ("diagnosis_code", StringType()),
+    ),
     "sites": _schema(("site", StringType()), ("lat", DoubleType()), ("lng", DoubleType())),
     "ip_areas": _schema(("line_no", LongType()), ("line", StringType())),
     "ip_hits": _schema(

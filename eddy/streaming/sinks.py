@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 
@@ -40,6 +41,11 @@ def read_epochs(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(epoch_schema(schema)).parquet(path)
 
 
+def new_report(base: str) -> str:
+    """A new folder below ``base`` for the report of one run; earlier reports stay."""
+    return f"{base}/reports/{uuid.uuid4().hex}"
+
+
 def epoch_sink(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function storing each micro-batch with ``write_epoch``."""
 
@@ -49,12 +55,12 @@ def epoch_sink(path: str) -> Callable[[DataFrame, int], None]:
     return sink
 
 
-def run(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> None:
+def run(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start the stream with its checkpoint and wait for it.
 
     The default trigger processes everything available now (in several micro-batches if
     the source limits them) and stops; a live deployment passes e.g.
-    ``{"processingTime": "1 second"}`` and keeps the query running.
+    ``{"processingTime": "1 second"}`` and keeps the query running.  Returns the query, so the caller can watch or stop it.
     """
     trigger = trigger or {"availableNow": True}
     query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
@@ -62,3 +68,4 @@ def run(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None)
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
+    return query

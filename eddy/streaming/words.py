@@ -2,8 +2,8 @@
 
 Each job has two layers: a function that takes a streaming DataFrame and output paths and
 runs the stream (usable on any file, Kafka or other source), and a job taking
-``(spark, tables_dir)`` that replays the stored ``raw_lines`` table through it
-(``eddy.sources.replay``) and returns the final stored answer.
+``(spark, tables_dir)`` that streams the stored ``raw_lines`` table through it and returns
+the final stored answer.  Started again with the same ``out_path``, a job resumes.
 """
 
 from __future__ import annotations
@@ -13,16 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from eddy.functions.text import COMMA, SPACE, WHITESPACE
-from eddy.operators.aggregates import checked_broadcast
 from eddy.operators.running import global_rank, running_aggregate
 from eddy.operators.sinks import write_table
 from eddy.operators.tokens import tokenize
 from eddy.operators.windows import windowed
-from eddy.plans.words import feed_lines
 from eddy.session import work_dir
-from eddy.sources.replay import replay_files, stream_files
+from eddy.sources.replay import stream_table
 from eddy.sources.tables import read_table
-from eddy.streaming.sinks import epoch_sink, init_epoch_table, read_epochs, run, write_epoch
+from eddy.streaming.sinks import epoch_sink, init_epoch_table, new_report, read_epochs, run, write_epoch
 
 LINE_SCHEMA = StructType(
     [
@@ -32,17 +30,14 @@ LINE_SCHEMA = StructType(
         StructField("line", StringType()),
     ]
 )
-ORDER = ["arrived_at", "line_id"]
 
 
-def replay_feed(spark: SparkSession, tables_dir: str, feed: str | None, path: str, files: int = 8) -> DataFrame:
-    """Lay out one feed (or all rows) of ``raw_lines`` as ordered files and stream them."""
-    if feed is None:
-        lines = read_table(spark, tables_dir, "raw_lines", list(LINE_SCHEMA.fieldNames()))
-    else:
-        lines = feed_lines(spark, tables_dir, feed)
-    replay_files(lines, path, ORDER, files=files)
-    return stream_files(spark, path, LINE_SCHEMA, files_per_batch=max(1, files // 2))
+def feed_stream(spark: SparkSession, tables_dir: str, feed: str | None = None) -> DataFrame:
+    """One feed (or all rows) of the stored ``raw_lines`` as a stream."""
+    lines = stream_table(spark, tables_dir, "raw_lines")
+    if feed is not None:
+        lines = lines.where(F.col("feed") == feed)
+    return lines.select(*LINE_SCHEMA.fieldNames())
 
 
 # Running word totals --------------------------------------------------------------------
@@ -68,10 +63,10 @@ def live_word_count(spark: SparkSession, tables_dir: str, out_path: str | None =
     """Running prose word totals from a stream, with a report of the latest total per word
     and the word's rank in byte order.  Stopping and resuming never counts a token twice."""
     base = out_path or work_dir(spark, "live_word_count")
-    lines = replay_feed(spark, tables_dir, "docs", f"{base}/input")
+    lines = feed_stream(spark, tables_dir, "docs")
     run_word_totals(lines, f"{base}/changes", f"{base}/checkpoint")
     report = global_rank(latest_totals(spark, f"{base}/changes"), ["word"], "rank")
-    return write_table(report.select("word", "count", "rank"), f"{base}/report")
+    return write_table(report.select("word", "count", "rank"), new_report(base))
 
 
 # Sliding windows ------------------------------------------------------------------------
@@ -110,7 +105,7 @@ def run_sliding_counts(
 def sliding_word_counts(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Prose word counts in 2 s arrival windows sliding every second, from a checkpointed stream."""
     base = out_path or work_dir(spark, "sliding_word_counts")
-    lines = replay_feed(spark, tables_dir, "docs", f"{base}/input")
+    lines = feed_stream(spark, tables_dir, "docs")
     run_sliding_counts(lines, f"{base}/changes", f"{base}/checkpoint")
     stored = read_epochs(spark, f"{base}/changes", WINDOW_COUNT_SCHEMA)
     return stored.groupBy("window_start", "window_end", "word").agg(F.max("count").alias("count"))
@@ -130,13 +125,13 @@ def run_blacklist_counts(
     """Per arrival batch, counts of unblocked tag words, and blocked occurrences on the side.
 
     Counts are keyed by the ``batch_no`` column, so a batch split over several
-    micro-batches is summed when read (``batch_counts``).  The blocked set is broadcast to
-    each micro-batch after one size check.
+    micro-batches is summed when read (``batch_counts``).  Spark broadcasts the
+    blocked set when its size allows.
     """
     spark = lines.sparkSession
     init_epoch_table(spark, counts, BATCH_COUNT_SCHEMA)
     init_epoch_table(spark, rejected, REJECTED_SCHEMA)
-    block_set = checked_broadcast(blocked.select("word").distinct())
+    block_set = blocked.select("word").distinct()
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         tokens = tokenize(batch, "line", COMMA, keep=["batch_no"], token="word", position=None)
@@ -166,7 +161,7 @@ def blacklist_word_count(spark: SparkSession, tables_dir: str, out_path: str | N
     """Per-batch tag word counts without blocked words, from a stream; the blocked
     occurrences per batch are stored beside them (``rejected_per_batch``)."""
     base = out_path or work_dir(spark, "blacklist_word_count")
-    lines = replay_feed(spark, tables_dir, "tags", f"{base}/input")
+    lines = feed_stream(spark, tables_dir, "tags")
     blocked = read_table(spark, tables_dir, "blocked_words")
     run_blacklist_counts(lines, blocked, f"{base}/counts", f"{base}/rejected", f"{base}/checkpoint")
     return batch_counts(spark, f"{base}/counts")
@@ -191,7 +186,7 @@ def run_line_count(lines: DataFrame, counts: str, checkpoint: str, trigger: dict
 def global_line_count_restartable(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Replay-safe count of all received lines: per-batch counts committed once, summed."""
     base = out_path or work_dir(spark, "global_line_count")
-    lines = replay_feed(spark, tables_dir, None, f"{base}/input")
+    lines = feed_stream(spark, tables_dir)
     run_line_count(lines, f"{base}/counts", f"{base}/checkpoint")
     stored = read_epochs(spark, f"{base}/counts", LINES_SCHEMA)
     return stored.agg(F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"))
@@ -223,7 +218,7 @@ def file_watch_line_counts(spark: SparkSession, tables_dir: str, watch_dir: str
     Each new file is picked up exactly once (the checkpoint records the files seen).
     """
     base = watch_dir or work_dir(spark, "file_watch")
-    lines = replay_feed(spark, tables_dir, None, f"{base}/incoming")
+    lines = feed_stream(spark, tables_dir)
     run_record_counts(lines, f"{base}/counts", f"{base}/checkpoint")
     return records_with_total(spark, f"{base}/counts")
 

@@ -45,40 +45,40 @@ def test_utf16_length(spark):
     assert [r.n for r in df.select(utf16_length("w").alias("n")).collect()] == [3, 1, 2, 0]
 
 
-def test_word_count_of_the_three_line_file(spark, tmp_path):
-    # Made-up tag lines for the test.
-    lines = ["oak,elm,ash", "ash,yew,fir", "fir,oak"]
+def test_word_count_of_tag_lines(spark, tmp_path):
+    # Invented for the test: five deliveries of colour tags with empty fields and a null.
+    lines = ["teal,,ochre", "mauve", "ochre,teal,teal,", None, "", "Teal,mauve,,,"]
     folder = make_tables(spark, str(tmp_path), {
-        "raw_lines": [(i, "tags", 0, at(i), line) for i, line in enumerate(lines)],
-        "blocked_words": [("pine",), ("ash",)],
+        "raw_lines": [(i, "tags", i // 4, at(i), line) for i, line in enumerate(lines)],
+        "blocked_words": [("mauve",), ("",)],
     })
     counts = {r.word: r["count"] for r in words.batch_word_count(spark, folder).collect()}
-    assert counts == {"oak": 2, "ash": 2, "fir": 2, "elm": 1, "yew": 1}
-    rejected = words.rejected_word_total(spark, folder).collect()
-    assert [(r.rejected, r.running_rejected) for r in rejected] == [(2, 2)]
+    assert counts == {"teal": 3, "ochre": 2, "mauve": 2, "": 2, "Teal": 1}
+    rejected = words.rejected_word_total(spark, folder).orderBy("batch_no").collect()
+    assert [(r.rejected, r.running_rejected) for r in rejected] == [(2, 2), (2, 4)]
 
 
 def test_two_level_aggregate_depends_on_buckets_only(spark):
-    rows = [("a", 1, 0), ("b", 3, 0), ("c", 5, 0), ("a", 3, 0)]
-    df = spark.createDataFrame(rows, "k string, v int, b int")
-    one = {r.k: r.result for r in two_level_aggregate(df, ["k"], F.col("b"), "v", 7).collect()}
-    assert one == {"a": 7, "b": 7, "c": 7}
-    rows2 = spark.createDataFrame([("a", 1, 0), ("b", 3, 1), ("c", 5, 2), ("a", 3, 2)], "k string, v int, b int")
-    two = {r.k: r.result for r in two_level_aggregate(rows2, ["k"], F.col("b"), "v", 7).collect()}
-    assert two == {"a": 14, "b": 7, "c": 7}
+    # Values 40 and 2 lie on either side of the floor of 10; nulls never win.
+    rows = [("p", 40, 0), ("p", 12, 0), ("p", 2, 1), ("p", None, 2), ("q", None, 3)]
+    frame = spark.createDataFrame(rows, "k string, v int, b int")
+    apart = {r.k: r.result for r in two_level_aggregate(frame, ["k"], F.col("b"), "v", 10).collect()}
+    assert apart == {"p": 40 + 10 + 10, "q": 10}
+    together = {r.k: r.result for r in two_level_aggregate(frame, ["k"], F.lit(0), "v", 10).collect()}
+    assert together == {"p": 40, "q": 10}
 
 
 def test_bucket_totals_zero_for_empty_bucket(spark):
-    df = spark.createDataFrame([(1, 1), (2, 0), (3, 1), (4, 1), (5, 1)], "v int, b int")
-    got = {r.bucket: r.total for r in bucket_totals(spark, df, F.col("b"), 3, "v").collect()}
-    assert got == {0: 2, 1: 13, 2: 0}
+    df = spark.createDataFrame([(-8, 3), (20, 0), (11, 3)], "v int, b int")
+    got = {r.bucket: r.total for r in bucket_totals(spark, df, F.col("b"), 5, "v").collect()}
+    assert got == {0: 20, 1: 0, 2: 0, 3: 3, 4: 0}
 
 
 def test_cogroup_gives_empty_lists_and_one_null_group(spark):
-    left = spark.createDataFrame([("123", 4.0), ("456", 9.0), ("789", 9.0), (None, 1.0), (None, 2.0)], "k string, v double")
-    right = spark.createDataFrame([("123", 8.0), ("789", 10.0), (None, 3.0)], "k string, v double")
-    got = {r.id: (r.left_values, r.right_values) for r in cogroup_lists(left, right, "k", "k", "v", "v").collect()}
-    assert got == {"123": ([4.0], [8.0]), "456": ([9.0], []), "789": ([9.0], [10.0]), None: ([1.0, 2.0], [3.0])}
+    left = spark.createDataFrame([("x", 0.5), (None, -2.0), ("x", 0.25)], "k string, v double")
+    right = spark.createDataFrame([("y", 31.0), (None, 6.0), (None, 5.0), ("y", 30.0)], "k string, v double")
+    got = {r.id: (sorted(r.left_values), sorted(r.right_values)) for r in cogroup_lists(left, right, "k", "k", "v", "v").collect()}
+    assert got == {"x": ([0.25, 0.5], []), "y": ([], [30.0, 31.0]), None: ([-2.0], [5.0, 6.0])}
 
 
 def test_merge_metrics_zero_fills(spark):
@@ -137,19 +137,30 @@ def test_lateness_sequence(spark, tmp_path):
     assert firings == [(0, 1, 2, 3), (0, 2, 3, 4), (0, 3, 4, 6), (10, 1, 1, 9), (20, 1, 3, None), (30, 1, 1, None)]
 
 
+def test_far_ticks_are_kept(spark, tmp_path):
+    # Two ticks almost three hundred years apart.
+    folder = make_tables(spark, str(tmp_path), {"raw_lines": [(1, "ticks", 0, at(1), "k@1"), (2, "ticks", 0, at(2), "k@9000000000")]})
+    assert ticks.parse_tick_lines(spark, folder).count() == 2
+    assert [r["class"] for r in ticks.tick_lateness_classes(spark, folder).collect()] == ["on_time", "on_time"]
+    assert ticks.tick_late_window_report(spark, folder).count() == 2
+    firings = ticks.tick_window_firings(spark, folder).orderBy("window_start").collect()
+    assert [(r["count"], r.trigger_line_id) for r in firings] == [(1, 2), (1, None)]
+
+
 def test_window_left_join_fills_sentinels(spark, tmp_path):
-    b = 1_000_000_000_000
-    rows = [("left", "a", "1", b + 50000), ("left", "a", "2", b + 54000), ("right", "a", "A", b + 59000),
-            ("left", "a", "3", b + 79900), ("left", "b", "5", b + 100000), ("right", "b", "B", b + 105000),
-            ("left", "b", "6", b + 108000), ("left", "a", "4", b + 115000)]
+    # Ten-second windows from a whole minute: a pair on both edges of one window, a pair split
+    # by an edge, a key without a partner, and two partners for one row.
+    m = 1_772_409_600_000
+    rows = [("left", "pump", "on", m), ("right", "pump", "ok", m + 9_999), ("left", "valve", "open", m + 9_999),
+            ("right", "valve", "ok", m + 10_000), ("left", "fan", None, m + 12_000), ("left", "pump", "off", m + 14_000),
+            ("right", "pump", "hot", m + 15_000), ("right", "pump", "cold", m + 16_000)]
     folder = make_tables(spark, str(tmp_path), {
         "timed_events": [(i, s, k, v, None, ms, at(i)) for i, (s, k, v, ms) in enumerate(rows)]
     })
-    got = sorted(tuple(r) for r in window_joins.window_left_join(spark, folder).collect())
-    assert got == [("a", "1", "A", b + 50000, b + 59000), ("a", "2", "A", b + 54000, b + 59000),
-                   ("a", "3", "null", b + 79900, -1), ("a", "4", "null", b + 115000, -1),
-                   ("b", "5", "B", b + 100000, b + 105000), ("b", "6", "B", b + 108000, b + 105000)]
-    assert window_joins.window_inner_join(spark, folder).count() == 4
+    got = {(r[0], r[3] - m, r[2], r[4] if r[4] < 0 else r[4] - m) for r in window_joins.window_left_join(spark, folder).collect()}
+    assert got == {("pump", 0, "ok", 9_999), ("valve", 9_999, "null", -1), ("fan", 12_000, "null", -1),
+                   ("pump", 14_000, "hot", 15_000), ("pump", 14_000, "cold", 16_000)}
+    assert window_joins.window_inner_join(spark, folder).count() == 3
 
 
 SITES = [("PHL", 39.875365, -75.249524), ("NYC", 40.71448, -74.00598), ("SF", -31.4250142, -62.0841809),
@@ -202,30 +213,26 @@ def test_sliding_and_gapped_windows(spark):
 
 
 def test_batch_join_only_within_a_batch(spark):
-    people = spark.createDataFrame(
-        [(0, "Jack", "1", "186107"), (0, "Tome", "2", "1514697"), (0, "Lay", "3", "186745"), (1, "Lucy", "4", "1396478")],
-        "batch_no long, name string, id_name string, tel string")
-    attrs = spark.createDataFrame([(0, "Boy", "1"), (0, "Boy", "2"), (0, "Gril", "3"), (1, "Gril", "4")],
+    # Invented persons: ids 71 and 72 meet in batch 5, id 73 arrives one batch apart.
+    people = spark.createDataFrame([(5, "Ana", "71", "18600"), (5, "Bo", "72", "13900"), (5, "Cy", "73", "18611")],
+                                   "batch_no long, name string, id_name string, tel string")
+    attrs = spark.createDataFrame([(5, "x", "71"), (5, "F", "71"), (5, "M", "72"), (6, "F", "73"), (5, "M", None)],
                                   "batch_no long, sex string, id_sex string")
-    assert batch_join(people, attrs).count() == 4
-    got = sorted((r.id, r.name, r.tel, r.sex) for r in with_phone_prefix(batch_join(people, attrs)).collect())
-    assert got == [("1", "Jack", "186107", "Boy"), ("3", "Lay", "186745", "Gril")]
-    moved = attrs.withColumn("batch_no", F.when(F.col("id_sex") == "3", 1).otherwise(F.col("batch_no")))
-    assert [r.id for r in with_phone_prefix(batch_join(people, moved)).collect()] == ["1"]
+    joined = batch_join(people, attrs)
+    assert sorted((r.id, r.sex) for r in joined.collect()) == [("71", "F"), ("71", "x"), ("72", "M")]
+    assert sorted((r.name, r.sex) for r in with_phone_prefix(joined).collect()) == [("Ana", "F"), ("Ana", "x")]
 
 
 def test_request_totals(spark, tmp_path):
-    # Made-up sentences and requests for the test.
-    sentences = ["the cow jumped over the moon", "the man went to the store and bought some candy",
-                 "four score and seven years ago", "how many apples can you eat"]
-    rows = [(i, "docs", 0, at(i), s) for i, s in enumerate(sentences)]
-    rows += [(10, "requests", 0, at(10), "cat the dog jumped"), (11, "requests", 0, at(11), None),
-             (12, "requests", 0, at(12), "hello")]
+    # Invented notes and requests: "rain" is noted three times, "snow" once.
+    notes = ["rain then rain", "more rain", "snow", None]
+    asked = {20: "rain snow hail", 21: None, 22: "snow snow", 23: "Rain"}
+    rows = [(i, "docs", 0, at(i), s) for i, s in enumerate(notes)] + [(i, "requests", 0, at(i), s) for i, s in asked.items()]
     folder = make_tables(spark, str(tmp_path), {"raw_lines": rows})
     got = {r.request_id: r.total for r in words.word_total_lookup(spark, folder).collect()}
-    assert got == {10: 5, 11: 0, 12: 0}
+    assert got[20] == 4 and got[21] == 0 and got[23] == 0
     answers = {r.request_id: r.result for r in words.request_answers(spark, folder).collect()}
-    assert answers == {10: "cat the dog jumped!", 11: None, 12: "hello!"}
+    assert answers == {i: s if s is None else s + "!" for i, s in asked.items()}
 
 
 @pytest.mark.parametrize("block", [1, 3600])

@@ -42,6 +42,7 @@ def test_site_labelling_does_not_shuffle_reports(spark, tables_dir):
 def test_window_files_respect_the_shard_limit(spark, tables_dir, tmp_path):
     out = str(tmp_path / "windows")
     traffic.area_traffic_files(spark, tables_dir, out_path=out, shards=2)
+    out = os.path.join(out, "windows")
     folders = [d for d in os.listdir(out) if d.startswith("window=")]
     assert folders
     for folder in folders:

@@ -1,47 +1,63 @@
-"""Streaming jobs: resume after a stop without double counting, idempotent batch output,
-and final answers equal to the stored-table forms."""
+"""Streaming jobs: every registered job resumes after a stop without double counting, and its
+final answer equals the stored-table form."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from eddy.plans import words
-from eddy.sources.replay import replay_files, stream_files
+from eddy.plans import adlogs, contacts, outbreak, words
+from eddy.sources.replay import stream_table
+from eddy.sources.tables import SCHEMAS
 from eddy.streaming import events as stream_events
 from eddy.streaming import words as stream_words
 from eddy.streaming.sinks import init_epoch_table, read_epochs, write_epoch
-from tests.conftest import make_tables
+from tests.conftest import make_tables, rows_of
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 2, tzinfo=UTC)
 
-
-def _lines(spark, feed, texts, start=0):
-    return spark.createDataFrame(
-        [(start + i, i // 2, T0 + dt.timedelta(seconds=start + i), t) for i, t in enumerate(texts)],
-        stream_words.LINE_SCHEMA,
-    ).withColumn("feed", F.lit(feed))
-
-
-def test_word_totals_resume_without_double_counting(spark, tmp_path):
-    base = str(tmp_path)
-    first = _lines(spark, "docs", ["fir bay box", "ash fir"]).drop("feed")
-    second = _lines(spark, "docs", ["box fir", "bay ash", ""], start=10).drop("feed")
-    replay_files(first, f"{base}/in", ["arrived_at", "line_id"], files=2)
-    stream = stream_files(spark, f"{base}/in", stream_words.LINE_SCHEMA, files_per_batch=1)
-    stream_words.run_word_totals(stream, f"{base}/changes", f"{base}/ckpt")
-    after_first = {r.word: r["count"] for r in stream_words.latest_totals(spark, f"{base}/changes").collect()}
-    assert after_first == {"fir": 2, "bay": 1, "box": 1, "ash": 1}
-    # Stop, new files arrive, resume from the same checkpoint.
-    replay_files(second, f"{base}/in", ["arrived_at", "line_id"], files=2)
-    stream = stream_files(spark, f"{base}/in", stream_words.LINE_SCHEMA, files_per_batch=1)
-    stream_words.run_word_totals(stream, f"{base}/changes", f"{base}/ckpt")
-    # A run with nothing new changes nothing.
-    stream_words.run_word_totals(stream, f"{base}/changes", f"{base}/ckpt")
-    final = {r.word: r["count"] for r in stream_words.latest_totals(spark, f"{base}/changes").collect()}
-    assert final == {"fir": 3, "bay": 2, "box": 2, "ash": 2, "": 1}
+RESUMABLE = {
+    "live_word_count": stream_words.live_word_count,
+    "sliding_word_counts": stream_words.sliding_word_counts,
+    "blacklist_word_count": stream_words.blacklist_word_count,
+    "global_line_count_restartable": stream_words.global_line_count_restartable,
+    "file_watch_line_counts": stream_words.file_watch_line_counts,
+    "staff_name_counts": stream_events.staff_name_counts,
+    "ad_hourly_report_stream": stream_events.ad_hourly_report_stream,
+    "contact_prefix_join": stream_events.contact_prefix_join,
+    "outbreak_detection": stream_events.outbreak_detection,
+}
+STREAMED = ["raw_lines", "ad_logs", "contacts", "contact_attrs", "diagnosis_events"]
+
+
+@pytest.fixture(scope="module")
+def halves(spark, data_root, tmp_path_factory):
+    """The smallest tables, each split into two deliveries by the parity of its first column."""
+    source = f"{data_root}/sf0.001"
+    parts = {}
+    for name in STREAMED:
+        df = spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
+        odd = F.pmod(F.xxhash64(df.columns[0]), F.lit(2)) == 1
+        parts[name] = (df.where(~odd), df.where(odd))
+    return source, parts
+
+
+@pytest.mark.parametrize("job", RESUMABLE)
+def test_job_stopped_midway_gives_the_answer_of_one_run(spark, halves, tmp_path, job):
+    source, parts = halves
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    for name in ("blocked_words", "sites"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
+    for delivery in (0, 1):
+        for name in STREAMED:
+            parts[name][delivery].coalesce(1).write.mode("append").parquet(f"{tables}/{name}.parquet")
+        result = RESUMABLE[job](spark, tables, out)
+    again = RESUMABLE[job](spark, tables, out)
+    whole = rows_of(RESUMABLE[job](spark, source).collect())
+    assert rows_of(result.collect()) == whole and rows_of(again.collect()) == whole and whole
 
 
 def test_rewriting_a_batch_replaces_it(spark, tmp_path):
@@ -55,71 +71,53 @@ def test_rewriting_a_batch_replaces_it(spark, tmp_path):
     assert read_epochs(spark, path, schema).count() == 4
 
 
-def test_line_count_survives_a_restart(spark, tmp_path):
-    base = str(tmp_path)
-    rows = _lines(spark, "docs", ["a", None, "", "a"]).drop("feed")
-    replay_files(rows, f"{base}/in", ["arrived_at", "line_id"], files=2)
-    stream = stream_files(spark, f"{base}/in", stream_words.LINE_SCHEMA, files_per_batch=1)
-    stream_words.run_line_count(stream, f"{base}/counts", f"{base}/ckpt")
-    stream_words.run_line_count(stream, f"{base}/counts", f"{base}/ckpt")
-    more = _lines(spark, "docs", ["b", "c"], start=10).drop("feed")
-    replay_files(more, f"{base}/in", ["arrived_at", "line_id"], files=1)
-    stream_words.run_line_count(stream, f"{base}/counts", f"{base}/ckpt")
-    total = read_epochs(spark, f"{base}/counts", stream_words.LINES_SCHEMA).agg(F.sum("lines")).first()[0]
-    assert total == 6
-
-
 def test_staff_totals_and_quarantine(spark, tmp_path):
     # Made-up staff messages for the test.
-    texts = ["ann 30 dev 1", "bo 41 ops 2", "ann 30 dev 1", "bo 41 ops 2", "cy 22 qa", "dee  50 hr 4", None]
+    texts = ["ann 30 dev 1", "bo 41 ops 2", "ann 30 dev 1", "bo 41 ops 2", "cy 22 qa", "dee  50 hr 4", "eve  hr 5", None]
     rows = [(i, "staff", i // 3, T0 + dt.timedelta(seconds=i), t) for i, t in enumerate(texts)]
     folder = make_tables(spark, str(tmp_path / "tables"), {"raw_lines": rows})
     out = str(tmp_path / "out")
     got = {r.name: r["count"] for r in stream_events.staff_name_counts(spark, folder, out).collect()}
     assert got == {"ann": 2, "bo": 2}
-    quarantined = spark.read.parquet(f"{out}/quarantine").count()
-    assert quarantined == 3
+    assert spark.read.parquet(f"{out}/quarantine").count() == 4
 
 
 def test_stream_forms_equal_stored_forms(spark, tables_dir):
-    stream = stream_words.blacklist_word_count(spark, tables_dir)
-    stored = words.blacklist_word_count_batch(spark, tables_dir)
-    assert stream.exceptAll(stored).count() == 0 and stored.exceptAll(stream).count() == 0
-    sliding = stream_words.sliding_word_counts(spark, tables_dir)
-    sliding_stored = words.sliding_word_counts_batch(spark, tables_dir)
-    assert sliding.exceptAll(sliding_stored).count() == 0 and sliding_stored.exceptAll(sliding).count() == 0
-
-
-def test_outbreak_stream_alerts_per_batch(spark, tmp_path):
-    sites = [("SF", -31.4250142, -62.0841809), ("LA", -34.05374, -118.24307)]
-    reports = [(i, i, -30.0, -62.0, 1547985600000, "322") for i in range(4)]
-    folder = make_tables(spark, str(tmp_path / "tables"), {"sites": sites, "diagnosis_events": reports})
-    base = str(tmp_path / "out")
-    staged = replay_files(spark.read.parquet(f"{folder}/diagnosis_events.parquet"), f"{base}/in", ["batch_no"], files=4)
-    from eddy.sources.tables import SCHEMAS
-
-    stream = stream_files(spark, staged, SCHEMAS["diagnosis_events"], files_per_batch=1)
-    stream_events.run_outbreak_detection(
-        stream, spark.read.parquet(f"{folder}/sites.parquet"), f"{base}/changes", f"{base}/alerts", f"{base}/ckpt", threshold=2
-    )
-    alerts = stream_events.stored_alerts(spark, f"{base}/alerts").collect()
-    assert sorted(r["count"] for r in alerts) == [3, 4]
-    assert {r.alert for r in alerts} == {"Outbreak detected for [SF:322:429996]"}
+    pairs = [
+        (stream_words.blacklist_word_count, words.blacklist_word_count_batch),
+        (stream_words.sliding_word_counts, words.sliding_word_counts_batch),
+        (stream_events.ad_hourly_report_stream, adlogs.ad_hourly_report),
+        (stream_events.contact_prefix_join, contacts.contact_prefix_join_batch),
+    ]
+    for streamed, stored in pairs:
+        got, want = streamed(spark, tables_dir), stored(spark, tables_dir)
+        assert rows_of(got.collect()) == rows_of(want.select(*got.columns).collect()), streamed.__name__
+
+
+def test_outbreak_alerts_equal_the_alert_log(spark, tables_dir, tmp_path):
+    changes = str(tmp_path / "changes")
+    sites = outbreak.sites_table(spark, tables_dir)
+    stream_events.run_outbreak_detection(stream_table(spark, tables_dir, "diagnosis_events"), sites, changes, str(tmp_path / "ckpt"))
+    alerts = stream_events.outbreak_alerts(spark, changes, threshold=20)
+    log = outbreak.outbreak_alert_log(spark, tables_dir, threshold=20)
+    assert alerts.count() > 0 and rows_of(alerts.collect()) == rows_of(log.select(*alerts.columns).collect())
 
 
 def test_outbreak_stream_with_watermark_counts_the_same(spark, tmp_path):
-    sites = [("SF", -31.4250142, -62.0841809), ("LA", -34.05374, -118.24307)]
     reports = [(i, i, -30.0, -62.0, 1547985600000 + i * 600_000, "322") for i in range(12)]
+    sites = [("north", -31.0, -62.0), ("south", -34.0, -118.0)]
     folder = make_tables(spark, str(tmp_path / "tables"), {"sites": sites, "diagnosis_events": reports})
-    base = str(tmp_path / "out")
-    staged = replay_files(spark.read.parquet(f"{folder}/diagnosis_events.parquet"), f"{base}/in", ["batch_no"], files=3)
-    from eddy.sources.tables import SCHEMAS
-
-    stream = stream_files(spark, staged, SCHEMAS["diagnosis_events"], files_per_batch=1)
-    stream_events.run_outbreak_detection(
-        stream, spark.read.parquet(f"{folder}/sites.parquet"), f"{base}/changes", f"{base}/alerts", f"{base}/ckpt",
-        threshold=100, watermark="2 hours",
-    )
-    stored = read_epochs(spark, f"{base}/changes", stream_events.OUTBREAK_SCHEMA)
-    final = {(r.hour, r["count"]) for r in stored.groupBy("hour").agg(F.max("count").alias("count")).collect()}
-    assert final == {(429996, 6), (429997, 6)}
+    changes = str(tmp_path / "changes")
+    stream = stream_table(spark, folder, "diagnosis_events")
+    stream_events.run_outbreak_detection(stream, outbreak.sites_table(spark, folder), changes, str(tmp_path / "ckpt"), watermark="2 hours")
+    assert {(r.hour, r["count"]) for r in stream_events.outbreak_totals(spark, changes).collect()} == {(429996, 6), (429997, 6)}
+
+
+def test_backfill_batches_follow_each_other_in_time(spark, data_root, tmp_path):
+    out = str(tmp_path / "out")
+    stream_events.replay_backfill(spark, f"{data_root}/sf0.001", out, hours=12)
+    slices = spark.read.parquet(f"{out}/input/*").select("arrived_at", F.regexp_extract(F.input_file_name(), "/input/(-?[0-9]+)/", 1).cast("int").alias("n"))
+    spans = slices.groupBy("n").agg(F.min("arrived_at").alias("low"), F.max("arrived_at").alias("high")).orderBy("n").collect()
+    assert len(spans) >= 4 and all(a["high"] < b["low"] for a, b in zip(spans, spans[1:]))
+    changes = read_epochs(spark, f"{out}/changes", stream_events.KEY_STATE_SCHEMA)
+    assert changes.where("epoch is not null").select("epoch").distinct().count() == len(spans)
