@@ -8,6 +8,8 @@ Rejected lines go to a quarantine with their id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,9 +39,11 @@ def _position(name: str) -> F.Column:
     return expr
 
 
-def parse_lines(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_lines(logs: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Typed rows and rejected rows (log_id, kind, line, reason) of ``logs`` (log_id, kind, line).
 
+    Typed rows also carry the columns of ``logs`` that ``keep`` names.
+
     The line is split once; fields are picked by a position that depends on the kind.
     Accepted and rejected rows are emitted through ``inline`` of a one-element (or empty)
     array rather than a filter: Catalyst pushes a filter below the projection that split
@@ -64,6 +68,7 @@ def parse_lines(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.substring(time_text, 1, 13).alias("hour"),
         *[F.get(F.col("_f"), _position(n)).alias(n) for n in ("line_item", "account", "ad_group")],
         cost.alias("cost"),
+        *keep,
     )
     parsed = marked.select(F.inline(F.when(F.col("_reason").isNull(), F.array(record))))
     rejected = marked.select(
@@ -149,6 +154,51 @@ def ad_approx_distinct_line_items(spark: SparkSession, tables_dir: str, rsd: flo
     )
 
 
+def _delay_at(share: float) -> F.Column:
+    """The smallest delay that ``share`` of the late lines do not exceed, from sorted counts ``_d``."""
+
+    def step(state: F.Column, d: F.Column) -> F.Column:
+        seen = state["seen"] + d["n"]
+        found = F.coalesce(state["found"], F.when(seen >= F.col("late_lines") * share, d["delay"]))
+        return F.struct(seen.alias("seen"), found.alias("found"))
+
+    start = F.struct(F.lit(0).cast("bigint").alias("seen"), F.lit(None).cast("bigint").alias("found"))
+    return F.aggregate("_d", start, step, lambda state: state["found"])
+
+
+def ad_report_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour, how many accepted lines arrived after the hour had ended, and how late.
+
+    The delays are in whole seconds, rounded up; they tell how long the rows of an hour must
+    stay open.  Hours that are no real time are left out.
+    """
+    logs = spread(read_table(spark, tables_dir, "ad_logs", ["log_id", "kind", "line", "received_at"]))
+    parsed, _ = parse_lines(logs, keep=["received_at"])
+    written = F.when(F.col("hour").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}$"), F.translate("hour", "T", " "))
+    timed = parsed.withColumn("start", F.try_to_timestamp(written, F.lit("yyyy-MM-dd HH"))).where("start is not null")
+    micros = F.unix_micros("received_at") - F.unix_micros("start") - F.lit(3_600_000_000)
+    delay = F.when(micros > 0, F.ceil(micros / 1_000_000)).cast("bigint")
+    counts = timed.groupBy("hour", delay.alias("delay")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("hour").agg(
+        F.sum("n").alias("lines"), F.coalesce(F.sum(F.when(F.col("delay").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("late_lines"),
+        F.max("delay").alias("max_delay_s"), F.sort_array(F.collect_list(F.when(F.col("delay").isNotNull(), F.struct("delay", "n")))).alias("_d"),
+    ).select("hour", "lines", "late_lines", _delay_at(0.5).alias("median_delay_s"), _delay_at(0.99).alias("p99_delay_s"), "max_delay_s")
+
+
+def ad_resent_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account, the billed cost and the part of it that comes from lines sent again.
+
+    Bill lines with equal text are one charge; all but one of them were sent again.
+    """
+    parsed, _ = parse_lines(ad_logs(spark, tables_dir).where(F.col("kind") == "bill"), keep=["line"])
+    charges = parsed.groupBy("account", "cost", "line").agg(F.count(F.lit(1)).alias("n"))
+    total = lambda value: F.sum(value).cast("bigint")
+    return charges.groupBy("account").agg(
+        total("n").alias("bill_lines"), total(F.col("n") - 1).alias("resent_lines"),
+        total(F.col("cost") * F.col("n")).alias("cost"), total(F.col("cost") * (F.col("n") - 1)).alias("resent_cost"),
+    )
+
+
 # Reference SQL (DuckDB dialect) --------------------------------------------------------
 
 PARSED_AD_LOGS_SQL = """WITH split AS (
@@ -196,3 +246,15 @@ SELECT s.log_id, s.kind, a.line,
             ELSE 'bad_cost' END AS reason
 FROM split s JOIN ad_logs a USING (log_id)
 WHERE s.log_id NOT IN (SELECT log_id FROM parsed WHERE kind <> 'bill' OR cost IS NOT NULL)"""
+
+
+RESENT_CHARGES_SQL = """WITH bills AS (
+    SELECT line, split_part(line, chr(9), 4) AS account, TRY_CAST(split_part(line, chr(9), 5) AS BIGINT) AS cost, split_part(line, chr(9), 7) AS written,
+           len(string_split(rtrim(line, chr(9)), chr(9))) AS fields
+    FROM ad_logs WHERE kind = 'bill'
+), charges AS (
+    SELECT account, cost, line, count(*) AS n FROM bills
+    WHERE fields >= 7 AND length(written) >= 13 AND regexp_full_match(split_part(line, chr(9), 5), '[+-]?[0-9]+') GROUP BY ALL
+)
+SELECT account, sum(n)::BIGINT AS bill_lines, sum(n - 1)::BIGINT AS resent_lines, sum(cost * n)::BIGINT AS cost,
+       sum(cost * (n - 1))::BIGINT AS resent_cost FROM charges GROUP BY account"""

@@ -27,7 +27,10 @@ def _pair_ids() -> list[F.Column]:
 
 def _join(spark: SparkSession, tables_dir: str, how: str) -> DataFrame:
     c, a = people(spark, tables_dir), attributes(spark, tables_dir)
-    return c.join(a, F.col("c.id_name") == F.col("a.id_sex"), how)
+    # Null ids match nothing.  The second key spreads them over the tasks of an outer join.
+    spread = F.when(F.col("c.id_name").isNull(), F.col("c.row_id")).otherwise(0)
+    spread_other = F.when(F.col("a.id_sex").isNull(), F.col("a.row_id")).otherwise(0)
+    return c.join(a, (F.col("c.id_name") == F.col("a.id_sex")) & (spread == spread_other), how)
 
 
 def contact_inner_join(spark: SparkSession, tables_dir: str) -> DataFrame:

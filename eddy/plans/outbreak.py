@@ -128,6 +128,19 @@ def alerts_above(per_batch: DataFrame, threshold: int) -> DataFrame:
     )
 
 
+def outbreak_incidents(spark: SparkSession, tables_dir: str, threshold: int = 10_000) -> DataFrame:
+    """Runs of consecutive hours in which a code exceeds ``threshold`` reports at a site."""
+    kept = filter_codes(read_table(spark, tables_dir, "outbreak_reports"))
+    key = ["site", "diagnosis_code"]
+    hours = with_outbreak_key(kept, sites_table(spark, tables_dir)).groupBy(*key, "hour").agg(F.count(F.lit(1)).alias("n"))
+    # Hours in a row keep the same difference to their rank.
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy("hour"))
+    runs = hours.where(F.col("n") > threshold).withColumn("run", F.col("hour") - rank)
+    return runs.groupBy(*key, "run").agg(
+        F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"), F.sum("n").cast("bigint").alias("reports"), F.max("n").alias("peak")
+    ).drop("run")
+
+
 def alert_text() -> F.Column:
     """``Outbreak detected for [site:code:hour]``."""
     return F.concat(

@@ -9,7 +9,7 @@ the lookup while its size in bytes allows, and then the hits are not shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.text import TAB, java_split
@@ -102,6 +102,27 @@ def area_traffic_files(
     return stored
 
 
+def visitor_sessions(spark: SparkSession, tables_dir: str, idle_minutes: int = 30) -> DataFrame:
+    """Visits per client address, split after ``idle_minutes`` without a hit, with the area.
+
+    Hits of one address within the same ``idle_minutes`` of the clock always belong together,
+    so they are first reduced to one row; only those few rows are put in order per address.
+    """
+    idle = F.lit(idle_minutes * 60_000_000)
+    hits = _hits(spark, tables_dir).where(F.col("ip").isNotNull())
+    near = hits.groupBy("ip", F.floor(F.unix_micros("hit_at") / idle).alias("slot")).agg(
+        F.min("hit_at").alias("first"), F.max("hit_at").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    order = Window.partitionBy("ip").orderBy("slot")
+    gap = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order))
+    visits = near.withColumn("new", F.when(gap <= idle, 0).otherwise(1)).withColumn("visit", F.sum("new").over(order))
+    found = visits.groupBy("ip", "visit").agg(
+        F.min("first").alias("visit_start"), F.max("last").alias("visit_end"), F.sum("n").cast("bigint").alias("hits")
+    )
+    areas = _status(spark, tables_dir).select("ip", "area")
+    return found.join(areas, "ip", "left").select("ip", "visit_start", "visit_end", "hits", "area")
+
+
 # Reference SQL (DuckDB dialect) --------------------------------------------------------
 
 _LOOKUP_SQL = """split AS (
@@ -128,3 +149,18 @@ SELECT to_timestamp((epoch_us(h.hit_at) // 300000000) * 300) AS window_start,
        s.area, count(*)::BIGINT AS hits
 FROM ip_hits h JOIN status s ON h.ip = s.ip AND NOT s.ambiguous
 GROUP BY epoch_us(h.hit_at) // 300000000, s.area"""
+
+
+VISITOR_SESSIONS_SQL = """WITH lines AS (
+    SELECT string_split(rtrim(line, chr(9)), chr(9)) AS p FROM ip_areas
+), areas AS (
+    SELECT p[1] AS ip, CASE WHEN count(DISTINCT p[2]) = 1 THEN min(p[2]) END AS area FROM lines WHERE len(p) = 2 GROUP BY p[1]
+), marked AS (
+    SELECT ip, hit_at, CASE WHEN hit_at - lag(hit_at) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new
+    FROM ip_hits WHERE ip IS NOT NULL WINDOW w AS (PARTITION BY ip ORDER BY hit_at)
+), numbered AS (
+    SELECT *, sum(new) OVER (PARTITION BY ip ORDER BY hit_at RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit FROM marked
+), visits AS (
+    SELECT ip, min(hit_at) AS visit_start, max(hit_at) AS visit_end, count(*)::BIGINT AS hits FROM numbered GROUP BY ip, visit
+)
+SELECT ip, visit_start, visit_end, hits, area FROM visits LEFT JOIN areas USING (ip)"""

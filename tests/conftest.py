@@ -19,7 +19,7 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 TABLES = [
-    "raw_lines", "blocked_words", "ad_logs", "timed_events", "diagnosis_events", "sites",
+    "raw_lines", "blocked_words", "ad_logs", "timed_events", "diagnosis_events", "outbreak_reports", "sites",
     "ip_areas", "ip_hits", "contacts", "contact_attrs",
 ]
 
