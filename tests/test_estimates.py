@@ -99,7 +99,7 @@ def test_top_keys_and_lag(spark, folder, timed):
     by_hour = lag.groupby(timed["arrived_at"].dt.floor("h"))
     got = events.event_lag_quantiles(spark, folder).toPandas().set_index("hour").sort_index()
     for column, q in (("p50_lag_ms", 0.5), ("p99_lag_ms", 0.99)):
-        close(got[column], by_hour.quantile(q, interpolation="lower"), 0.1)
+        close(got[column], by_hour.agg(lambda lags: sorted(lags)[math.ceil(q * len(lags)) - 1]), 0.01)
 
 
 def test_top_words_of_gapped_windows(spark, folder, tokens):
