@@ -106,3 +106,13 @@ CONTACT_BATCH_JOIN_SQL = """SELECT c.id_name AS id, c.name, c.tel, a.sex, c.batc
 FROM contacts c JOIN contact_attrs a ON c.batch_no = a.batch_no AND c.id_name = a.id_sex"""
 
 CONTACT_PREFIX_JOIN_SQL = CONTACT_BATCH_JOIN_SQL + " WHERE starts_with(c.tel, '186')"
+
+CONTACT_DIRECTORY_SQL = """WITH people AS (
+    SELECT id_name AS id, name, tel, batch_no FROM contacts WHERE id_name IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id_name ORDER BY batch_no DESC, row_id DESC, name DESC, tel DESC NULLS LAST) = 1
+), attrs AS (
+    SELECT id_sex AS id, sex, batch_no FROM contact_attrs WHERE id_sex IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id_sex ORDER BY batch_no DESC, row_id DESC, sex DESC NULLS LAST) = 1
+)
+SELECT p.id, p.name, p.tel, a.sex, greatest(p.batch_no, a.batch_no) AS updated_batch
+FROM people p LEFT JOIN attrs a ON a.id = p.id"""

@@ -228,6 +228,28 @@ def gapped_window_top_words(spark: SparkSession, tables_dir: str, k: int = 10) -
     return ranked.select("window_start", "window_end", F.col("rank").cast("int"), "word", "count")
 
 
+def trending_tag_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Every five minutes, the ``k`` tag words whose use rose most in the past hour against the
+    hour before.
+
+    Words are first counted per five minutes; only these counts are spread over the marks that
+    they belong to.  Equal rises go to the word used more, then to the first in byte order.
+    """
+    lines = feed_lines(spark, tables_dir, "tags", ("arrived_at", "line"))
+    tokens = tokenize(lines, "line", COMMA, keep=["arrived_at"], token="word", position=None)
+    counts = windowed(tokens, "arrived_at", "5 minutes", ["word"], {"n": F.count(F.lit(1))})
+    marks = F.expr("sequence(window_end, window_end + INTERVAL 115 MINUTES, INTERVAL 5 MINUTES)")
+    in_past_hour = F.expr("window_end > mark - INTERVAL 1 HOUR")
+    used = counts.withColumn("mark", F.explode(marks)).groupBy("mark", "word").agg(
+        F.sum(F.when(in_past_hour, F.col("n")).otherwise(0)).alias("recent"),
+        F.sum(F.when(in_past_hour, 0).otherwise(F.col("n"))).alias("before"),
+    )
+    rising = used.withColumn("rise", F.col("recent") - F.col("before")).where("rise > 0")
+    order = Window.partitionBy("mark").orderBy(F.desc("rise"), F.desc("recent"), "word")
+    ranked = rising.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("mark", "rank", "word", "recent", "before", "rise")
+
+
 def sliding_word_counts_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whitespace-separated prose word counts in 2 s windows sliding every second (stored-table form)."""
     from eddy.functions.text import WHITESPACE
@@ -310,6 +332,17 @@ FROM requests r"""
 
 REQUEST_EXCLAIMED_SQL = """SELECT line_id AS request_id, line || '!' AS result FROM raw_lines WHERE feed = 'requests'"""
 
+TRENDING_TAG_WORDS_SQL = f"""WITH {tokens_sql('tags', COMMA_SQL)}, marks AS (
+    SELECT DISTINCT to_timestamp((epoch_us(arrived_at) // 300000000 + i) * 300) AS mark FROM tokens, range(1, 13) r(i)
+), used AS (
+    SELECT mark, word, count(*) FILTER (arrived_at >= mark - INTERVAL 1 HOUR) AS recent,
+           count(*) FILTER (arrived_at < mark - INTERVAL 1 HOUR) AS before
+    FROM marks JOIN tokens ON arrived_at < mark AND arrived_at >= mark - INTERVAL 2 HOUR GROUP BY mark, word
+)
+SELECT mark, (row_number() OVER (PARTITION BY mark ORDER BY recent - before DESC, recent DESC, word))::INTEGER AS rank,
+       word, recent, before, recent - before AS rise
+FROM used WHERE recent > before QUALIFY rank <= 10"""
+
 WORD_TOTALS_RANKED_SQL = f"""WITH {tokens_sql('docs', SPACE_SQL)}
 SELECT word, count(*)::BIGINT AS count, (row_number() OVER (ORDER BY word))::BIGINT AS rank FROM tokens GROUP BY word"""
 

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from eddy.functions.text import COMMA, SPACE
 from eddy.functions.time import millis_to_timestamp
 from eddy.operators.aggregates import latest_by_key
+from eddy.operators.sinks import write_table
 from eddy.operators.windows import windowed
 from eddy.plans.words import word_counts
 from eddy.session import work_dir
 from eddy.sources.replay import stream_table
-from eddy.streaming.sinks import epoch_sink, init_epoch_table, read_epochs, run
+from eddy.streaming.sinks import epoch_sink, init_epoch_table, new_report, read_epochs, run
 from eddy.streaming.words import feed_stream
 
 
@@ -60,3 +61,32 @@ def sliding_key_sums(
     events = stream_table(spark, tables_dir, "timed_events").where(F.col("amount").isNotNull())
     sums = windowed(events, "arrived_at", size, ["event_key"], {"total": F.sum(F.col("amount").cast("bigint"))}, slide=slide)
     return run_to_latest(sums, ["event_key", "window_start", "window_end"], out_path or work_dir(spark, "sliding_sums"))
+
+
+def latest_contacts(people: DataFrame, attrs: DataFrame) -> DataFrame:
+    """The current record of every id in two streams of records, whichever side comes first.
+
+    The record with the greatest batch and row number counts, so neither the order of
+    delivery nor a repeated delivery changes the result.  Ids that only attributes have are
+    not ``listed`` yet.
+    """
+    person, attr = F.struct("batch_no", "row_id", "name", "tel"), F.struct("batch_no", "row_id", "sex")
+    records = people.select(F.col("id_name").alias("id"), person.alias("person")).unionByName(
+        attrs.select(F.col("id_sex").alias("id"), attr.alias("attr")), allowMissingColumns=True
+    )
+    latest = records.where("id is not null").groupBy("id").agg(F.max("person").alias("p"), F.max("attr").alias("a"))
+    return latest.select(
+        "id", "p.name", "p.tel", "a.sex", F.greatest("p.batch_no", "a.batch_no").alias("updated_batch"),
+        F.col("p").isNotNull().alias("listed"),
+    )
+
+
+def contact_directory(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """One current record per person, kept from the streams of person and attribute records.
+
+    The directory is stored as a table; attributes may arrive before or after their person.
+    """
+    base = out_path or work_dir(spark, "contact_directory")
+    people, attrs = (stream_table(spark, tables_dir, name) for name in ("contacts", "contact_attrs"))
+    current = run_to_latest(latest_contacts(people, attrs), ["id"], base)
+    return write_table(current.where("listed").drop("listed"), new_report(base))

@@ -12,6 +12,7 @@ from eddy.plans import adlogs, contacts, outbreak, words
 from eddy.sources.replay import stream_table
 from eddy.sources.tables import SCHEMAS
 from eddy.streaming import events as stream_events
+from eddy.streaming import keyed
 from eddy.streaming import words as stream_words
 from eddy.streaming.sinks import init_epoch_table, read_epochs, write_epoch
 from tests.conftest import make_tables, rows_of
@@ -29,6 +30,7 @@ RESUMABLE = {
     "ad_hourly_report_stream": stream_events.ad_hourly_report_stream,
     "contact_prefix_join": stream_events.contact_prefix_join,
     "outbreak_detection": stream_events.outbreak_detection,
+    "contact_directory": keyed.contact_directory,
 }
 STREAMED = ["raw_lines", "ad_logs", "contacts", "contact_attrs", "diagnosis_events"]
 

@@ -18,6 +18,7 @@ CASES = [
     (words.running_snapshot_all_keys, words.HOURLY_WORD_SNAPSHOT_SQL),
     (words.word_total_lookup, words.REQUEST_WORD_TOTALS_SQL),
     (words.request_answers, words.REQUEST_EXCLAIMED_SQL),
+    (words.trending_tag_words, words.TRENDING_TAG_WORDS_SQL),
     (words.sliding_word_counts_batch, words.SLIDING_WORD_COUNTS_SQL),
 ]
 
