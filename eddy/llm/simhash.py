@@ -97,7 +97,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     prints = stored(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fp")))
     firsts = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    nodes = connected_components(fingerprint_links(firsts, max_distance)).withColumnRenamed("node", "fp")
+    nodes = connected_components(stored(fingerprint_links(firsts, max_distance))).withColumnRenamed("node", "fp")
     linked = nodes.join(firsts, "fp")
     least = linked.groupBy("root").agg(F.min("first_id").alias("least_id"))
     grouped = nodes.join(least, "root").select("fp", "least_id")
