@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from eddy.llm.components import connected_components
 from eddy.llm.inputs import read_corpus_table, stored
+from eddy.session import work_dir
 
 SEED = 42
 SEGMENTS = 4
@@ -102,7 +103,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     least = linked.groupBy("root").agg(F.min("first_id").alias("least_id"))
     grouped = nodes.join(least, "root").select("fp", "least_id")
     groups = firsts.join(grouped, "fp", "left").select("fp", F.coalesce("least_id", "first_id").alias("component_id"))
-    return prints.join(groups, "fp").select(
+    # Read from a table, the groups are shuffled anew, and Spark can split the join where a third
+    # of the rows share one fingerprint.
+    path = work_dir(docs.sparkSession, "near_duplicates")
+    groups.write.parquet(path)
+    return prints.join(docs.sparkSession.read.parquet(path), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
