@@ -3,11 +3,15 @@
 Every run of several consecutive sentences is hashed.  Runs with the same hash are joined over
 all documents; the first one in order of ``doc_id`` and place stays, and every sentence that
 any later one covers is removed.
+
+Copied passages often start or end inside a sentence.  So sentences are divided further, after
+words that their own hash chooses: wherever a passage stands, it is divided at the same words.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,33 +21,73 @@ from pyspark.sql import functions as F
 
 from eddy.llm.inputs import read_corpus_table, stored
 
-#: A sentence with the white space behind it; a line end also ends a sentence.
-SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+(?=\s|$)|\n|$|[.!?]+)\s*")
-
+#: A word with the white space around it.
+WORD = re.compile(r"\s*\S+\s*|\s+")
+#: One word in so many ends a sentence part.
+CUT = 12
+#: The place of the run that ends with the text.
+LAST = -1
 
-def sentences(text: str | None) -> list[str]:
-    """The sentences of a text with their trailing white space; joined, they are the text."""
-    return [s for s in SENTENCE.findall(text or "") if s]
 
+def sentence_parts(text: str | None) -> tuple[list[str], list[int]]:
+    """The sentence parts of a text and their numbers of words.
 
-def sentence_runs(docs: DataFrame, run: int = 3, least_words: int = 10) -> DataFrame:
-    """``hash``, ``doc_id``, ``digest`` and ``place`` of every run of ``run`` sentences.
-
-    White space is made even before hashing.  Runs with fewer than ``least_words`` words are
-    too common to show copying and are left out; longer runs that overlap them still cover
-    their sentences.  A text with fewer sentences than ``run`` is one run.
+    A part ends with a sentence, with a line, or after a word that its hash chooses.  The parts
+    keep their white space; joined, they are the text.
+    """
+    parts, sizes, part = [], [], []
+    for piece in WORD.findall(text or ""):
+        part.append(piece)
+        word = piece.strip()
+        if word.endswith((".", "!", "?")) or "\n" in piece or zlib.crc32(word.encode()) % CUT == 0:
+            parts.append("".join(part))
+            sizes.append(len(part))
+            part = []
+    if part:
+        parts.append("".join(part))
+        sizes.append(len(part))
+    return parts, sizes
+
+
+def runs_of(sizes: list[int], run: int, least_words: int) -> dict[int, tuple[int, int]]:
+    """Start and end (exclusive) of the runs of a text, by their place.
+
+    From every part on, a run takes at least ``run`` parts and ``least_words`` words.  One more run,
+    at the place ``LAST``, ends with the text where no other does, so that a copy is covered to its end.
+    """
+    runs, end, words = {}, 0, 0
+    for start, size in enumerate(sizes):
+        while end < len(sizes) and (end - start < run or words < least_words):
+            words += sizes[end]
+            end += 1
+        if end - start < run or words < least_words:
+            break
+        runs[start] = (start, end)
+        words -= size
+    start, words = len(sizes), 0
+    while start and (len(sizes) - start < run or words < least_words):
+        start -= 1
+        words += sizes[start]
+    if words >= least_words and runs.get(start) != (start, len(sizes)):
+        runs[LAST] = (start, len(sizes))
+    return runs
+
+
+def sentence_runs(docs: DataFrame, run: int = 3, least_words: int = 20) -> DataFrame:
+    """``hash``, ``place``, ``doc_id`` and ``digest`` of every run of sentence parts.
+
+    White space is made even before hashing.  Texts with fewer than ``least_words`` words have no
+    run: what they share with others is too short to show copying.
     """
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out: list[tuple[int, int, int]] = []
             for row, text in enumerate(batch["text"]):
-                words = [s.split() for s in sentences(text)]
-                lines, sizes = [" ".join(w) for w in words], [len(w) for w in words]
-                for place in range(max(1, len(lines) - run + 1)) if lines else ():
-                    if sum(sizes[place : place + run]) >= least_words:
-                        made = xxhash.xxh3_64_intdigest(" ".join(lines[place : place + run]).encode())
-                        out.append((row, place, made - (1 << 63)))
+                parts, sizes = sentence_parts(text)
+                even = [" ".join(p.split()).encode() for p in parts]
+                for place, (start, end) in runs_of(sizes, run, least_words).items():
+                    out.append((row, place, xxhash.xxh3_64_intdigest(b" ".join(even[start:end])) - (1 << 63)))
             runs = pd.DataFrame(out, columns=["row", "place", "hash"], dtype="int64")
             ids = batch[["doc_id", "digest"]].iloc[runs["row"]].reset_index(drop=True)
             yield pd.concat([runs[["hash", "place"]], ids], axis=1)
@@ -52,40 +96,45 @@ def sentence_runs(docs: DataFrame, run: int = 3, least_words: int = 10) -> DataF
     return rows.mapInPandas(hashed, "hash bigint, place int, doc_id bigint, digest bigint")
 
 
-def repeated_sentences(docs: DataFrame, run: int = 3, least_words: int = 10) -> DataFrame:
-    """``doc_id``, ``digest`` and the sorted ``places`` of the sentences that are to go."""
+def repeated_runs(docs: DataFrame, run: int = 3, least_words: int = 20) -> DataFrame:
+    """``doc_id``, ``digest`` and the ``places`` of the runs that an earlier document or place has."""
     runs = stored(sentence_runs(docs, run, least_words))
     here = F.struct("doc_id", "digest", "place")
-    first = runs.groupBy("hash").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first <> last")
+    first = runs.groupBy("hash").agg(F.min(here).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = runs.join(first, "hash").where(here != F.col("first"))
-    places = later.groupBy("doc_id", "digest").agg(F.collect_set("place").alias("starts"))
-    covered = F.expr(f"array_sort(array_distinct(flatten(transform(starts, p -> sequence(p, p + {run - 1})))))")
-    return places.select("doc_id", "digest", covered.alias("places"))
+    return later.groupBy("doc_id", "digest").agg(F.collect_set("place").alias("places"))
+
 
+def without_runs(text: str | None, places: list[int], run: int, least_words: int) -> tuple[str | None, list[int]]:
+    """The text without the runs at ``places``, and the numbers of the removed sentence parts."""
+    if not len(places):
+        return text, []
+    parts, sizes = sentence_parts(text)
+    runs = runs_of(sizes, run, least_words)
+    gone, upto = [], 0
+    for start, end in sorted(runs[p] for p in places):
+        gone += range(max(start, upto), end)
+        upto = max(upto, end)
+    drop = set(gone)
+    return "".join(p for i, p in enumerate(parts) if i not in drop), gone
 
-def remove_repeated_spans(docs: DataFrame, run: int = 3, least_words: int = 10) -> DataFrame:
+
+def remove_repeated_spans(docs: DataFrame, run: int = 3, least_words: int = 20) -> DataFrame:
     """``doc_id``, ``text`` without repeated passages, ``n_removed`` and ``removed_places``.
 
     Every row of ``docs`` has a row in the result.  Null texts stay null, and rows without a
     ``doc_id`` stay as they are, because nothing orders them.  Rows that repeat both id and
     text are one document and are treated alike.
     """
-    gone = repeated_sentences(docs, run, least_words)
-
-    @F.pandas_udf("string")
-    def without(texts: pd.Series, places: pd.Series) -> pd.Series:
-        kept = []
-        for text, gone_places in zip(texts, places):
-            if gone_places is None:
-                kept.append(text)
-            else:
-                drop = set(gone_places)
-                kept.append("".join(s for i, s in enumerate(sentences(text)) if i not in drop))
-        return pd.Series(kept, dtype=object)
+    gone = repeated_runs(docs, run, least_words)
+
+    @F.pandas_udf("text string, removed_places array<int>")
+    def without(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([without_runs(t, p, run, least_words) for t, p in zip(texts, places)], columns=["text", "removed_places"], dtype=object)
 
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("digest")).join(gone, ["doc_id", "digest"], "left")
-    places = F.coalesce("places", F.array().cast("array<int>"))
-    return rows.select("doc_id", without("text", "places").alias("text"), F.size(places).alias("n_removed"), places.alias("removed_places"))
+    rows = rows.select("doc_id", without("text", F.coalesce("places", F.array().cast("array<int>"))).alias("r"))
+    return rows.select("doc_id", "r.text", F.size("r.removed_places").alias("n_removed"), "r.removed_places")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,26 +53,41 @@ def test_near_duplicate_groups_of_odd_texts(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
-PASSAGE = "The old mill stands by the river. Nobody has worked there for years. Its wheel still turns in spring. "
+PASSAGE = "The old mill stands by the river. Nobody has worked there for years. Its wheel still turns in spring, when the snow melts. "
 
 
 def test_repeated_passages_go_but_the_first(spark):
     rows = [
         (1, "A first start. " + PASSAGE + "An end of its own."), (2, "Quite another start here.\n" + PASSAGE), (3, PASSAGE + PASSAGE),
-        (4, "Yes. No. Yes. No. Yes. No."), (5, None), (6, ""), (None, PASSAGE), (7, "No stop " * 30_000),
+        (4, "Yes. No. Yes. No. Yes. No."), (5, None), (6, ""), (None, PASSAGE), (8, "Yes. No. Yes. No. Yes. No."), (9, "x" * 60_000),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r["doc_id"]: r for r in repeated_spans.remove_repeated_spans(docs).collect()}
     assert len(got) == len(rows)
-    assert got[2]["text"] == "Quite another start here.\n" and got[2]["n_removed"] == 3
+    assert got[2]["text"] == "Quite another start here.\n" and got[2]["n_removed"] == len(got[2]["removed_places"]) >= 3
     assert got[3]["text"] == ""
     assert all(got[i]["text"] == text and got[i]["n_removed"] == 0 for i, text in rows if i not in (2, 3))
     assert repeated_spans.remove_repeated_spans(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("text", ["", "a", "a.b c. d", "Wait... what?! Yes\n\n\nno.", " . . ", "v1.2.3 is out.\n", "\n"])
-def test_sentences_lose_nothing(text):
-    assert "".join(repeated_spans.sentences(text)) == text
+def test_passages_that_start_and_end_inside_sentences_go(spark):
+    rng = np.random.default_rng(9)
+    prose = lambda n: " ".join(f"w{x}" for x in rng.integers(0, 10**9, n))
+    passage = prose(80)  # no sentence ends in it
+    rows = [(i, f"{prose(40)} {passage} {prose(40)}.") for i in range(30)] + [(50 + i, prose(120)) for i in range(30)]
+    got = {r["doc_id"]: r["text"].split() for r in repeated_spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    shared = set(passage.split())
+    for i, text in rows:
+        kept = got[i]
+        if 0 < i < 50:
+            assert len(shared & set(kept)) < 50 and set(text.split()) - shared <= set(kept)
+        else:
+            assert kept == text.split()
+
+
+@pytest.mark.parametrize("text", ["", "a", "a.b c. d", "Wait... what?! Yes\n\n\nno.", " . . ", "v1.2.3 is out.\n", "\n", " \u3000\x1c x"])
+def test_sentence_parts_lose_nothing(text):
+    assert "".join(repeated_spans.sentence_parts(text)[0]) == text
 
 
 def test_exact_top_k_with_ties(spark):
