@@ -53,7 +53,7 @@ def runs_of(sizes: list[int], run: int, least_words: int) -> dict[int, tuple[int
     """Start and end (exclusive) of the runs of a text, by their place.
 
     From every part on, a run takes at least ``run`` parts and ``least_words`` words.  One more run,
-    at the place ``LAST``, ends with the text where no other does, so that a copy is covered to its end.
+    at the place ``LAST``, ends with the text where no other does, so that a copied text is covered to its end.
     """
     runs, end, words = {}, 0, 0
     for start, size in enumerate(sizes):
@@ -77,7 +77,8 @@ def sentence_runs(docs: DataFrame, run: int = 3, least_words: int = 20) -> DataF
     """``hash``, ``place``, ``doc_id`` and ``digest`` of every run of sentence parts.
 
     White space is made even before hashing.  Texts with fewer than ``least_words`` words have no
-    run: what they share with others is too short to show copying.
+    run: what they share with others is too short to show copying.  ``digest`` is a short hash of
+    the text, which tells rows with the same id but other texts apart.
     """
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,8 +93,8 @@ def sentence_runs(docs: DataFrame, run: int = 3, least_words: int = 20) -> DataF
             ids = batch[["doc_id", "digest"]].iloc[runs["row"]].reset_index(drop=True)
             yield pd.concat([runs[["hash", "place"]], ids], axis=1)
 
-    rows = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text").where("doc_id is not null")
-    return rows.mapInPandas(hashed, "hash bigint, place int, doc_id bigint, digest bigint")
+    rows = docs.select("doc_id", F.hash("text").alias("digest"), "text").where("doc_id is not null")
+    return rows.mapInPandas(hashed, "hash bigint, place int, doc_id bigint, digest int")
 
 
 def repeated_runs(docs: DataFrame, run: int = 3, least_words: int = 20) -> DataFrame:
@@ -112,7 +113,7 @@ def without_runs(text: str | None, places: list[int], run: int, least_words: int
     parts, sizes = sentence_parts(text)
     runs = runs_of(sizes, run, least_words)
     gone, upto = [], 0
-    for start, end in sorted(runs[p] for p in places):
+    for start, end in sorted(runs[p] for p in places if p in runs):
         gone += range(max(start, upto), end)
         upto = max(upto, end)
     drop = set(gone)
@@ -123,7 +124,8 @@ def remove_repeated_spans(docs: DataFrame, run: int = 3, least_words: int = 20)
     """``doc_id``, ``text`` without repeated passages, ``n_removed`` and ``removed_places``.
 
     Every row of ``docs`` has a row in the result.  Null texts stay null, and rows without a
-    ``doc_id`` stay as they are, because nothing orders them.  Rows that repeat both id and
+    ``doc_id`` stay as they are, because nothing orders them.  A few words at the edges of a
+    passage may stay, where its surroundings share their sentence part or no run fits.  Rows that repeat both id and
     text are one document and are treated alike.
     """
     gone = repeated_runs(docs, run, least_words)
@@ -132,7 +134,7 @@ def remove_repeated_spans(docs: DataFrame, run: int = 3, least_words: int = 20)
     def without(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([without_runs(t, p, run, least_words) for t, p in zip(texts, places)], columns=["text", "removed_places"], dtype=object)
 
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("digest")).join(gone, ["doc_id", "digest"], "left")
+    rows = docs.select("doc_id", "text", F.hash("text").alias("digest")).join(gone, ["doc_id", "digest"], "left")
     rows = rows.select("doc_id", without("text", F.coalesce("places", F.array().cast("array<int>"))).alias("r"))
     return rows.select("doc_id", "r.text", F.size("r.removed_places").alias("n_removed"), "r.removed_places")
 

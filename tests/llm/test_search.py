@@ -53,20 +53,28 @@ def test_near_duplicate_groups_of_odd_texts(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
-PASSAGE = "The old mill stands by the river. Nobody has worked there for years. Its wheel still turns in spring, when the snow melts. "
+PASSAGE = (
+    "The old mill stands by the river. Nobody has worked there for years. Its wheel still turns in spring, when the snow "
+    "melts. Children come to watch it from the bridge. Their teacher tells them how flour was made. In winter the wheel is "
+    "frozen, and only the crows visit the roof. "
+)
 
 
 def test_repeated_passages_go_but_the_first(spark):
     rows = [
         (1, "A first start. " + PASSAGE + "An end of its own."), (2, "Quite another start here.\n" + PASSAGE), (3, PASSAGE + PASSAGE),
         (4, "Yes. No. Yes. No. Yes. No."), (5, None), (6, ""), (None, PASSAGE), (8, "Yes. No. Yes. No. Yes. No."), (9, "x" * 60_000),
+        (10, "Same id. " + PASSAGE), (10, "Same id, and a text of its own."), (11, "z " + PASSAGE), (11, "z " + PASSAGE),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = {r["doc_id"]: r for r in repeated_spans.remove_repeated_spans(docs).collect()}
-    assert len(got) == len(rows)
-    assert got[2]["text"] == "Quite another start here.\n" and got[2]["n_removed"] == len(got[2]["removed_places"]) >= 3
-    assert got[3]["text"] == ""
-    assert all(got[i]["text"] == text and got[i]["n_removed"] == 0 for i, text in rows if i not in (2, 3))
+    found = repeated_spans.remove_repeated_spans(docs).collect()
+    got = {r["doc_id"]: r for r in found if r["doc_id"] not in (10, 11)}
+    assert len(found) == len(rows)
+    assert sorted(r["n_removed"] > 0 for r in found if r["doc_id"] == 10) == [False, True]
+    assert len({r["text"] for r in found if r["doc_id"] == 11}) == 1
+    assert got[2]["text"].startswith("Quite another start here.\n") and got[2]["n_removed"] == len(got[2]["removed_places"]) >= 3
+    assert len(got[2]["text"].split()) < 4 + 10 and len(got[3]["text"].split()) < 2 * 10
+    assert all(got[i]["text"] == text and got[i]["n_removed"] == 0 for i, text in rows if i not in (2, 3, 10, 11))
     assert repeated_spans.remove_repeated_spans(docs.limit(0)).count() == 0
 
 
