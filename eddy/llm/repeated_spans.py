@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.llm.inputs import read_corpus_table, stored
+from eddy.session import work_dir
 
 #: A word with the white space around it.
 WORD = re.compile(r"\s*\S+\s*|\s+")
@@ -102,7 +103,11 @@ def repeated_runs(docs: DataFrame, run: int = 3, least_words: int = 20) -> DataF
     runs = stored(sentence_runs(docs, run, least_words))
     here = F.struct("doc_id", "digest", "place")
     first = runs.groupBy("hash").agg(F.min(here).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = runs.join(first, "hash").where(here != F.col("first"))
+    # Read from a table, the first places are shuffled anew, and Spark can split the join where very
+    # many documents share one passage.
+    path = work_dir(docs.sparkSession, "repeated_spans")
+    first.write.parquet(path)
+    later = runs.join(docs.sparkSession.read.parquet(path), "hash").where(here != F.col("first"))
     return later.groupBy("doc_id", "digest").agg(F.collect_set("place").alias("places"))
 
 
