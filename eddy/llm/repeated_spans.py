@@ -4,8 +4,10 @@ Every run of several consecutive sentences is hashed.  Runs with the same hash a
 all documents; the first one in order of ``doc_id`` and place stays, and every sentence that
 any later one covers is removed.
 
-Copied passages often start or end inside a sentence.  So sentences are divided further, after
-words that their own hash chooses: wherever a passage stands, it is divided at the same words.
+Copied passages often start or end inside a sentence.  So sentences are divided further: of every
+``WINDOW`` consecutive words, a part ends after the one with the smallest hash.  Wherever a passage
+stands, the windows inside it choose the same words, so from 4 * ``WINDOW`` words on it always
+holds three whole parts.
 """
 
 from __future__ import annotations
@@ -14,39 +16,47 @@ import re
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm.inputs import read_corpus_table, stored
+from eddy.llm.inputs import read_corpus_table
 from eddy.session import work_dir
 
 #: A word with the white space around it.
 WORD = re.compile(r"\s*\S+\s*|\s+")
-#: One word in so many ends a sentence part.
-CUT = 12
+#: Of so many consecutive words, at least one ends a sentence part.
+WINDOW = 12
 #: The place of the run that ends with the text.
 LAST = -1
 
 
+def chosen_words(words: list[str]) -> set[int]:
+    """The places of the words with the smallest hash of any ``WINDOW`` consecutive ones; of equal words the last."""
+    if len(words) < WINDOW:
+        return set()
+    hashes = np.fromiter((zlib.crc32(w.encode()) for w in words), "uint32", len(words))
+    back = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW)[:, ::-1].argmin(axis=1)
+    return set((np.arange(WINDOW - 1, len(words)) - back).tolist())
+
+
 def sentence_parts(text: str | None) -> tuple[list[str], list[int]]:
     """The sentence parts of a text and their numbers of words.
 
     A part ends with a sentence, with a line, or after a word that its hash chooses.  The parts
     keep their white space; joined, they are the text.
     """
-    parts, sizes, part = [], [], []
-    for piece in WORD.findall(text or ""):
-        part.append(piece)
-        word = piece.strip()
-        if word.endswith((".", "!", "?")) or "\n" in piece or zlib.crc32(word.encode()) % CUT == 0:
-            parts.append("".join(part))
-            sizes.append(len(part))
-            part = []
-    if part:
-        parts.append("".join(part))
-        sizes.append(len(part))
+    pieces = WORD.findall(text or "")
+    words = [piece.strip() for piece in pieces]
+    chosen = chosen_words(words)
+    parts, sizes, start = [], [], 0
+    for end, (piece, word) in enumerate(zip(pieces, words), 1):
+        if end - 1 in chosen or end == len(pieces) or word.endswith((".", "!", "?")) or "\n" in piece:
+            parts.append("".join(pieces[start:end]))
+            sizes.append(end - start)
+            start = end
     return parts, sizes
 
 
@@ -100,14 +110,16 @@ def sentence_runs(docs: DataFrame, run: int = 3, least_words: int = 20) -> DataF
 
 def repeated_runs(docs: DataFrame, run: int = 3, least_words: int = 20) -> DataFrame:
     """``doc_id``, ``digest`` and the ``places`` of the runs that an earlier document or place has."""
-    runs = stored(sentence_runs(docs, run, least_words))
+    spark, path = docs.sparkSession, work_dir(docs.sparkSession, "repeated_spans")
+    # A table of columns takes much less room than stored rows.
+    sentence_runs(docs, run, least_words).write.parquet(f"{path}/runs")
+    runs = spark.read.parquet(f"{path}/runs")
     here = F.struct("doc_id", "digest", "place")
     first = runs.groupBy("hash").agg(F.min(here).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     # Read from a table, the first places are shuffled anew, and Spark can split the join where very
     # many documents share one passage.
-    path = work_dir(docs.sparkSession, "repeated_spans")
-    first.write.parquet(path)
-    later = runs.join(docs.sparkSession.read.parquet(path), "hash").where(here != F.col("first"))
+    first.write.parquet(f"{path}/first")
+    later = runs.join(spark.read.parquet(f"{path}/first"), "hash").where(here != F.col("first"))
     return later.groupBy("doc_id", "digest").agg(F.collect_set("place").alias("places"))
 
 

@@ -93,6 +93,18 @@ def test_passages_that_start_and_end_inside_sentences_go(spark):
             assert kept == text.split()
 
 
+def test_short_passages_inside_sentences_go(spark):
+    rng = np.random.default_rng(3)
+    prose = lambda n: " ".join(f"w{x}" for x in rng.integers(0, 10**9, n))
+    passages = [prose(size) for size in range(51, 61) for _ in range(6)]
+    rows = [(i, f"{prose(30)} {p} {prose(30)}.") for i, p in enumerate(passages + passages)]
+    for r in repeated_spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        text, kept = rows[r["doc_id"]][1].split(), set(r["text"].split())
+        shared = set(passages[r["doc_id"] % len(passages)].split())
+        assert set(text) - shared <= kept
+        assert len(shared - kept) >= 20 if r["doc_id"] >= len(passages) else len(kept) == len(text)
+
+
 @pytest.mark.parametrize("text", ["", "a", "a.b c. d", "Wait... what?! Yes\n\n\nno.", " . . ", "v1.2.3 is out.\n", "\n", " \u3000\x1c x"])
 def test_sentence_parts_lose_nothing(text):
     assert "".join(repeated_spans.sentence_parts(text)[0]) == text
