@@ -6,7 +6,8 @@ from a small table of labelled URLs.  Everything runs as DataFrame operations.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import random
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -20,20 +21,49 @@ from eddy.llm.inputs import read_corpus_table
 #: Rules of the page filter: host and path, and what happens to the pages below them.
 PAGE_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
-#: Words that hosts and paths of unwanted and of ordinary sites are made of.  The labelled
-#: table combines them into invented URLs.
-UNWANTED = """casino-win casino free-bets bets betting poker slots jackpot lottery cheap-pills pills
-pharmacy-cheap viagra-shop ads-track adserver tracker clickbait popups banner-ads fast-loans payday-loans
-get-rich crypto-double replica-watches adult-cams xxx-videos warez-cracks free-downloads win-prizes""".split()
-ORDINARY = """news-today library university museum weather recipes gardening history science cityhall
-football-club bookshop travel-notes photo-album school teachers hospital railway music-archive theatre
-encyclopedia cooking language-course maps dictionary village-life architecture astronomy biology letters""".split()
-
-
-def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The small labelled table: ``url`` and ``label`` (1: block)."""
-    shapes = ["https://{}.example/", "http://www.{}.example/en/17.html", "https://site.example/{}/page"]
-    rows = [(shape.format(w), float(label)) for label, words in ((1, UNWANTED), (0, ORDINARY)) for w in words for shape in shapes]
+#: Words that hosts and paths of unwanted and of ordinary sites are made of, by kind of site.  The
+#: labelled table combines them into invented URLs.
+UNWANTED = {
+    "gambling": "casino bet bets betting bookmaker poker slots slot-machine jackpot lottery lotto roulette blackjack gamble gambling bingo wager sportsbet",
+    "drugs": "pills pill-store pharma pharmacy-cheap viagra cialis steroids no-prescription weight-loss-pills diet-pills painkillers cheap-meds",
+    "advertising": "ads adserver adclick ad-network ad-banner banner-ads popups popunder tracker tracking track-pixel clickbait affiliate doubleclick",
+    "spam": "spam spammer spambot bulk-mail mass-mailing link-farm linkfarm backlinks buy-links seo-boost buy-followers fake-likes autoblog doorway-pages",
+    "adult": "adult adult-cams sex sexy sexcam xxx xxx-videos porn porno porntube nude nudes erotic escort escorts camgirls hookup",
+    "loans and fraud": "payday-loans fast-loans quick-cash easy-money get-rich rich-quick crypto-double bitcoin-doubler forex-profit win-prizes free-prize giveaway scam phishing",
+    "counterfeits": "replica replica-watches fake-watches fake-rolex cheap-handbags counterfeit fake-passport fake-diploma",
+    "piracy and malware": "warez cracks cracked keygen serial-keys torrent torrents pirated free-downloads malware spyware trojan botnet hacktool",
+}
+ORDINARY = {
+    "news": "news news-today newspaper daily-herald gazette journal press weather forecast radio television magazine editorial reports",
+    "learning": "library university college school teachers students dictionary encyclopedia history science mathematics physics astronomy biology chemistry language-course lectures adult-education translation research letters literature philosophy",
+    "public life": "cityhall council ministry parliament government hospital clinic pharmacist health railway station airport police firebrigade elections statistics national-park post-office",
+    "leisure": "football-club tennis chess swimming cycling hiking travel travel-notes holidays hotel camping gardening flowers photo-album photography painting theatre cinema concerts music-archive orchestra museum gallery",
+    "home": "recipes cooking kitchen bakery restaurant farm farmers-market vineyard furniture carpenter plumbing architecture building bookshop clothing shoes watches toys bicycles",
+    "technology": "software computers programming database documentation manual forum wiki download-page open-source engineering electronics robotics maps satellite network",
+    "people": "family village-life church community charity volunteers neighbours parents children diary thoughts stories poems weather-blog association foundation",
+}
+#: The least score that blocks.  From it on, of words kept out of training, about one ordinary word in
+#: 40 and hardly any invented name is blocked.
+LEAST_SCORE = 0.6
+
+
+def invented_names(count: int, seed: int = 7) -> list[str]:
+    """Names without a meaning, such as ``lomira``."""
+    draw = random.Random(seed)
+    return ["".join(draw.choice("bcdfghjklmnprstvwz") + draw.choice("aeiou") + draw.choice(["", "", *"lnrst"]) for _ in range(draw.choice((2, 3, 3, 4)))) for _ in range(count)]
+
+
+def labelled_urls(spark: SparkSession, unwanted: Iterable[str] = UNWANTED.values(), ordinary: Iterable[str] = ORDINARY.values()) -> DataFrame:
+    """The small labelled table: ``url`` and ``label`` (1: block), from lines of words.
+
+    Each word stands alone and next to invented names.  Names alone are ordinary, so a host is
+    not blocked for being unknown.
+    """
+    shapes = ["https://{0}.example/", "http://www.{0}-{1}.example/en/17.html", "https://m.{1}-{0}.example/de/", "https://site.example/{0}/page"]
+    words = [(w, label) for label, lines in ((1.0, unwanted), (0.0, ordinary)) for line in lines for w in line.split()]
+    names = invented_names(3 * len(words))
+    rows = [(shape.format(w, names[i]), label) for i, (w, label) in enumerate(words) for shape in shapes]
+    rows += [(shapes[i % 3].format(*names[i : i + 2]), 0.0) for i in range(len(words), len(names) - 1)]
     return spark.createDataFrame(rows, "url string, label double")
 
 
@@ -61,7 +91,7 @@ def fit_url_classifier(labelled: DataFrame, buckets: int = 1 << 18) -> PipelineM
     """The classifier for ``url`` and ``label`` (0 or 1); rows without a label are left out."""
     rows = labelled.where("label is not null").select(ngram_terms(url_host(F.col("url")), url_path(F.col("url"))).alias("terms"), "label")
     hashed = HashingTF(numFeatures=buckets, binary=True, inputCol="terms", outputCol="features")
-    regression = LogisticRegression(regParam=0.01, maxIter=50, probabilityCol="chance")
+    regression = LogisticRegression(regParam=0.002, maxIter=50, probabilityCol="chance")
     return Pipeline(stages=[hashed, regression]).fit(rows.coalesce(1))
 
 
@@ -78,11 +108,10 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return F.coalesce(*found) if found else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], classifier: PipelineModel, least_score: float = 0.9) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], classifier: PipelineModel, least_score: float = LEAST_SCORE) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` of every page.
 
-    A rule decides first.  Otherwise the classifier blocks from ``least_score`` on, which hosts of
-    unknown words do not reach.  Null URLs and URLs without ``://`` have an
+    A rule decides first.  Otherwise the classifier blocks from ``least_score`` on.  Null URLs and URLs without ``://`` have an
     empty host and path and are judged on those.
     """
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import struct
+import zlib
 
 import pytest
 import sentencepiece
@@ -31,6 +32,33 @@ def test_url_verdicts(spark):
     assert (got[90]["verdict"], got[91]["verdict"], got[8]["verdict"]) == ("block", "allow", "allow")
 
 
+def test_words_kept_out_of_training(spark):
+    kept_out = lambda w: zlib.crc32(w.encode()) % 5 == 0
+    unwanted, ordinary = (" ".join(kinds.values()).split() for kinds in (url_filter.UNWANTED, url_filter.ORDINARY))
+    model = url_filter.fit_url_classifier(url_filter.labelled_urls(spark, *[[w for w in words if not kept_out(w)] for words in (unwanted, ordinary)]))
+    known = [w for w in unwanted if not kept_out(w)]
+    names = url_filter.invented_names(400, seed=99)
+    hosts = {"known": [f"{w}-{n}" for w, n in zip(known, names)], "new": [w for w in unwanted if kept_out(w)], "ordinary": [w for w in ordinary if kept_out(w)], "names": names}
+    pages = spark.createDataFrame([(i, f"https://www.{h}.example/en/5") for i, h in enumerate(h for group in hosts.values() for h in group)], "page_id long, url string")
+    blocked = {r["page_id"] for r in url_filter.judge_urls(pages, [], model).collect() if r["verdict"] == "block"}
+    share, start = {}, 0
+    for group, members in hosts.items():
+        share[group] = len(blocked & set(range(start, start + len(members)))) / len(members)
+        start += len(members)
+    assert share["known"] > 0.8 and share["new"] > 0.1 and share["ordinary"] < 0.1 and share["names"] < 0.01, share
+
+
+@pytest.mark.xfail(reason="three hosts whose only telling word is short pass: spamhouse, scam-city, ads-point")
+def test_unwanted_hosts_outside_the_labelled_table(spark):
+    # Invented hosts; none of them is in the labelled table.
+    unwanted = ["spam-valley", "spamhouse", "pokerworld", "roulette-king", "my-steroids", "xxx-planet", "warez-corner", "scam-city", "replica-bags", "torrent-bay2", "porn-cloud", "ads-point"]
+    ordinary = ["garden-society", "riverside", "oldtown-hall", "school-choir", "tea-and-books", "kelmora", "zundavi", "mountain-huts", "sailing", "pottery", "grammar", "beekeepers"]
+    pages = spark.createDataFrame([(i, f"https://www.{h}.example/en/5") for i, h in enumerate(unwanted + ordinary)], "page_id long, url string")
+    judged = url_filter.judge_urls(pages, [], url_filter.fit_url_classifier(url_filter.labelled_urls(spark))).collect()
+    blocked = {r["page_id"] for r in judged if r["verdict"] == "block"}
+    assert len(blocked & set(range(len(unwanted)))) >= 10 and len(blocked - set(range(len(unwanted)))) <= 1
+
+
 def spans_of(spark, texts, model=None):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, base string")
     found = pii.personal_spans(docs, model).select("row.doc_id", pii.span_text(F.col("spans")).alias("s"), pii.redact(F.col("row.text"), F.col("spans")).alias("r"))
