@@ -5,9 +5,10 @@ all documents; the first one in order of ``doc_id`` and place stays, and every s
 any later one covers is removed.
 
 Copied passages often start or end inside a sentence.  So sentences are divided further: of every
-``WINDOW`` consecutive words, a part ends after the one with the smallest hash.  Wherever a passage
-stands, the windows inside it choose the same words, so from 4 * ``WINDOW`` words on it always
-holds three whole parts.
+``WINDOW`` consecutive words of a sentence, a part ends after the one with the smallest hash.  Wherever
+a passage stands, the windows inside it choose the same words, so from 4 * ``WINDOW`` words on it always
+holds three whole parts.  Whole sentences are divided alike everywhere, so repeated runs of them are
+found however short they are.
 """
 
 from __future__ import annotations
@@ -27,44 +28,51 @@ from eddy.session import work_dir
 
 #: A word with the white space around it.
 WORD = re.compile(r"\s*\S+\s*|\s+")
+#: How many runs, and characters of changed texts, leave a task at a time; bounds its memory.
+RUNS, CHARACTERS = 1 << 15, 1 << 20
 #: Of so many consecutive words, at least one ends a sentence part.
 WINDOW = 12
-#: The place of the run that ends with the text.
-LAST = -1
+#: The place of the run that ends with the text, and what the places of short runs count from.
+LAST, SHORT = (1 << 31) - 1, 1 << 30
 
 
-def chosen_words(words: list[str]) -> set[int]:
-    """The places of the words with the smallest hash of any ``WINDOW`` consecutive ones; of equal words the last."""
+def chosen_words(words: list[str], ends: list[bool]) -> set[int]:
+    """The places of the words with the smallest hash of any ``WINDOW`` consecutive ones of a sentence; of equal words the last."""
     if len(words) < WINDOW:
         return set()
     hashes = np.fromiter((zlib.crc32(w.encode()) for w in words), "uint32", len(words))
     back = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW)[:, ::-1].argmin(axis=1)
-    return set((np.arange(WINDOW - 1, len(words)) - back).tolist())
+    before = np.concatenate([[0], np.cumsum(ends)])
+    inside = before[WINDOW - 1 : len(words)] == before[: len(words) - WINDOW + 1]
+    return set((np.arange(WINDOW - 1, len(words)) - back)[inside].tolist())
 
 
-def sentence_parts(text: str | None) -> tuple[list[str], list[int]]:
-    """The sentence parts of a text and their numbers of words.
+def sentence_parts(text: str | None) -> tuple[list[str], list[int], list[bool]]:
+    """The sentence parts of a text, their numbers of words, and which of them end a sentence.
 
     A part ends with a sentence, with a line, or after a word that its hash chooses.  The parts
     keep their white space; joined, they are the text.
     """
     pieces = WORD.findall(text or "")
     words = [piece.strip() for piece in pieces]
-    chosen = chosen_words(words)
-    parts, sizes, start = [], [], 0
-    for end, (piece, word) in enumerate(zip(pieces, words), 1):
-        if end - 1 in chosen or end == len(pieces) or word.endswith((".", "!", "?")) or "\n" in piece:
+    ends = [word.endswith((".", "!", "?")) or "\n" in piece for piece, word in zip(pieces, words)]
+    chosen = chosen_words(words, ends)
+    parts, sizes, last, start = [], [], [], 0
+    for end, ended in enumerate(ends, 1):
+        if ended or end - 1 in chosen or end == len(pieces):
             parts.append("".join(pieces[start:end]))
             sizes.append(end - start)
+            last.append(ended or end == len(pieces))
             start = end
-    return parts, sizes
+    return parts, sizes, last
 
 
-def runs_of(sizes: list[int], run: int, least_words: int) -> dict[int, tuple[int, int]]:
+def runs_of(sizes: list[int], last: list[bool], run: int, least_words: int) -> dict[int, tuple[int, int]]:
     """Start and end (exclusive) of the runs of a text, by their place.
 
     From every part on, a run takes at least ``run`` parts and ``least_words`` words.  One more run,
     at the place ``LAST``, ends with the text where no other does, so that a copied text is covered to its end.
+    ``run`` whole sentences with fewer words are a run too, at the place ``SHORT + start``.
     """
     runs, end, words = {}, 0, 0
     for start, size in enumerate(sizes):
@@ -79,30 +87,45 @@ def runs_of(sizes: list[int], run: int, least_words: int) -> dict[int, tuple[int
     while start and (len(sizes) - start < run or words < least_words):
         start -= 1
         words += sizes[start]
-    if words >= least_words and runs.get(start) != (start, len(sizes)):
+    if words >= least_words and len(sizes) - start >= run and runs.get(start) != (start, len(sizes)):
         runs[LAST] = (start, len(sizes))
+    ends = [0] + [i for i, ended in enumerate(last, 1) if ended]
+    for start, end in zip(ends, ends[run:]):
+        if end - start < least_words and sum(sizes[start:end]) < least_words:
+            runs[SHORT + start] = (start, end)
     return runs
 
 
 def sentence_runs(docs: DataFrame, run: int = 3, least_words: int = 20) -> DataFrame:
     """``hash``, ``place``, ``doc_id`` and ``digest`` of every run of sentence parts.
 
-    White space is made even before hashing.  Texts with fewer than ``least_words`` words have no
-    run: what they share with others is too short to show copying.  ``digest`` is a short hash of
-    the text, which tells rows with the same id but other texts apart.
+    White space is made even before hashing.  Texts with fewer than ``run`` sentences and
+    ``least_words`` words have no run: what they share with others is too short to show copying.
+    ``digest`` is a short hash of the text, which tells rows with the same id but other texts apart.
+    Runs leave a task in slices, so its memory follows the longest text and not the batch.
     """
 
+    def table(rows: list[int], places: list[int], hashes: list[int], batch: pd.DataFrame) -> pd.DataFrame:
+        at = np.array(rows, dtype="int64")
+        return pd.DataFrame({
+            "hash": np.array(hashes, dtype="uint64").view("int64"), "place": np.array(places, dtype="int32"),
+            "doc_id": batch["doc_id"].to_numpy()[at], "digest": batch["digest"].to_numpy()[at],
+        })
+
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out: list[tuple[int, int, int]] = []
+            rows, places, hashes = [], [], []
             for row, text in enumerate(batch["text"]):
-                parts, sizes = sentence_parts(text)
+                parts, sizes, last = sentence_parts(text)
                 even = [" ".join(p.split()).encode() for p in parts]
-                for place, (start, end) in runs_of(sizes, run, least_words).items():
-                    out.append((row, place, xxhash.xxh3_64_intdigest(b" ".join(even[start:end])) - (1 << 63)))
-            runs = pd.DataFrame(out, columns=["row", "place", "hash"], dtype="int64")
-            ids = batch[["doc_id", "digest"]].iloc[runs["row"]].reset_index(drop=True)
-            yield pd.concat([runs[["hash", "place"]], ids], axis=1)
+                for place, (start, end) in runs_of(sizes, last, run, least_words).items():
+                    rows.append(row)
+                    places.append(place)
+                    hashes.append(xxhash.xxh3_64_intdigest(b" ".join(even[start:end])))
+                if len(rows) >= RUNS:
+                    yield table(rows, places, hashes, batch)
+                    rows, places, hashes = [], [], []
+            yield table(rows, places, hashes, batch)
 
     rows = docs.select("doc_id", F.hash("text").alias("digest"), "text").where("doc_id is not null")
     return rows.mapInPandas(hashed, "hash bigint, place int, doc_id bigint, digest int")
@@ -127,8 +150,8 @@ def without_runs(text: str | None, places: list[int], run: int, least_words: int
     """The text without the runs at ``places``, and the numbers of the removed sentence parts."""
     if not len(places):
         return text, []
-    parts, sizes = sentence_parts(text)
-    runs = runs_of(sizes, run, least_words)
+    parts, sizes, last = sentence_parts(text)
+    runs = runs_of(sizes, last, run, least_words)
     gone, upto = [], 0
     for start, end in sorted(runs[p] for p in places if p in runs):
         gone += range(max(start, upto), end)
@@ -147,13 +170,24 @@ def remove_repeated_spans(docs: DataFrame, run: int = 3, least_words: int = 20)
     """
     gone = repeated_runs(docs, run, least_words)
 
-    @F.pandas_udf("text string, removed_places array<int>")
-    def without(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([without_runs(t, p, run, least_words) for t, p in zip(texts, places)], columns=["text", "removed_places"], dtype=object)
+    def changed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids, texts, removed, held = [], [], [], 0
+            for doc_id, text, places in batch.itertuples(index=False):
+                text, parts = without_runs(text, places, run, least_words)
+                ids.append(doc_id)
+                texts.append(text)
+                removed.append(parts)
+                held += len(text or "")
+                if held >= CHARACTERS:
+                    yield pd.DataFrame({"doc_id": pd.array(ids, "Int64"), "text": texts, "removed_places": removed})
+                    ids, texts, removed, held = [], [], [], 0
+            yield pd.DataFrame({"doc_id": pd.array(ids, "Int64"), "text": texts, "removed_places": removed})
 
     rows = docs.select("doc_id", "text", F.hash("text").alias("digest")).join(gone, ["doc_id", "digest"], "left")
-    rows = rows.select("doc_id", without("text", F.coalesce("places", F.array().cast("array<int>"))).alias("r"))
-    return rows.select("doc_id", "r.text", F.size("r.removed_places").alias("n_removed"), "r.removed_places")
+    rows = rows.select(F.col("doc_id").cast("bigint"), "text", F.coalesce("places", F.array().cast("array<int>")).alias("places"))
+    rows = rows.mapInPandas(changed, "doc_id bigint, text string, removed_places array<int>")
+    return rows.select("doc_id", "text", F.size("removed_places").alias("n_removed"), "removed_places")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,7 +74,8 @@ def test_repeated_passages_go_but_the_first(spark):
     assert len({r["text"] for r in found if r["doc_id"] == 11}) == 1
     assert got[2]["text"].startswith("Quite another start here.\n") and got[2]["n_removed"] == len(got[2]["removed_places"]) >= 3
     assert len(got[2]["text"].split()) < 4 + 10 and len(got[3]["text"].split()) < 2 * 10
-    assert all(got[i]["text"] == text and got[i]["n_removed"] == 0 for i, text in rows if i not in (2, 3, 10, 11))
+    assert (got[4]["text"], got[8]["text"]) == ("Yes. No. ", "")
+    assert all(got[i]["text"] == text and got[i]["n_removed"] == 0 for i, text in rows if i not in (2, 3, 4, 8, 10, 11))
     assert repeated_spans.remove_repeated_spans(docs.limit(0)).count() == 0
 
 
@@ -105,6 +106,24 @@ def test_short_passages_inside_sentences_go(spark):
         assert len(shared - kept) >= 20 if r["doc_id"] >= len(passages) else len(kept) == len(text)
 
 
+def test_short_sentences_equal_brute_force(spark):
+    rng = np.random.default_rng(5)
+    pool = [" ".join(f"w{x}" for x in rng.integers(0, 10**6, rng.integers(1, 6))) + "." for _ in range(40)]
+    texts = [[pool[x] for x in rng.integers(0, 40, rng.integers(1, 9))] for _ in range(60)]
+    texts += [texts[i][:5] + [f"own{i}."] + texts[i][1:4] for i in range(0, 60, 3)]
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        gone = set()
+        for at in range(len(text) - 2):
+            run = tuple(text[at : at + 3])
+            gone |= set(range(at, at + 3)) if run in seen else set()
+            seen.add(run)
+        want[i] = [s for at, s in enumerate(text) if at not in gone]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"].split() for r in repeated_spans.remove_repeated_spans(docs).collect()}
+    assert got == {i: " ".join(t).split() for i, t in want.items()} and sum(map(len, want.values())) < sum(map(len, texts))
+
+
 @pytest.mark.parametrize("text", ["", "a", "a.b c. d", "Wait... what?! Yes\n\n\nno.", " . . ", "v1.2.3 is out.\n", "\n", " \u3000\x1c x"])
 def test_sentence_parts_lose_nothing(text):
     assert "".join(repeated_spans.sentence_parts(text)[0]) == text
