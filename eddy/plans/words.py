@@ -11,7 +11,7 @@ Counting is always ``groupBy`` with Spark's partial aggregation, so a dominant w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.text import COMMA, SPACE, utf16_length
@@ -144,23 +144,32 @@ def running_count_per_token(
 
 
 def running_snapshot_all_keys(spark: SparkSession, tables_dir: str, every: str = "1 hour") -> DataFrame:
-    """At the end of every hour, the cumulative total of every tag word seen so far.
+    """At the end of every interval (an hour), the cumulative total of every tag word seen so far.
 
-    Hours without rows repeat the earlier totals.  The output has one row per word and
+    Intervals without rows repeat the earlier totals.  The output has one row per word and
     hour from the word's first hour on, which is the size of the answer itself.
     """
     lines = feed_lines(spark, tables_dir, "tags", ("arrived_at", "line"))
     tokens = tokenize(lines, "line", COMMA, keep=["arrived_at"], token="word", position=None)
-    hourly = windowed(tokens, "arrived_at", every, ["word"], {"n": F.count(F.lit(1))})
-    hourly = hourly.select("word", F.col("window_end").alias("snapshot_end"), "n")
-    # The grid runs to the last hour holding any row of the feed, null lines included.
-    last_end = lines.agg(F.max(F.date_trunc("hour", "arrived_at")) + F.expr("INTERVAL 1 HOUR")).scalar()
-    firsts = hourly.groupBy("word").agg(F.min("snapshot_end").alias("first_end"))
-    grid = firsts.select(
+    # The grid runs to the last interval holding any row of the feed, null lines included.
+    last_end = lines.select(F.window("arrived_at", every)["end"].alias("end")).agg(F.max("end")).scalar()
+    return totals_at_ends(words_per_interval(tokens, every), last_end, every)
+
+
+def words_per_interval(tokens: DataFrame, every: str) -> DataFrame:
+    """``word``, ``snapshot_end`` and ``n``: occurrences in every interval of arrival."""
+    counts = windowed(tokens, "arrived_at", every, ["word"], {"n": F.count(F.lit(1))})
+    return counts.select("word", F.col("window_end").alias("snapshot_end"), "n")
+
+
+def totals_at_ends(counts: DataFrame, last_end: Column, every: str) -> DataFrame:
+    """The total of every word at every interval's end up to ``last_end``, from its counts per interval."""
+    firsts = counts.groupBy("word").agg(F.min("snapshot_end").alias("first_end"))
+    grid = firsts.where(F.col("first_end") <= last_end).select(
         "word",
         F.explode(F.sequence("first_end", last_end, F.expr(f"INTERVAL {every}"))).alias("snapshot_end"),
     )
-    filled = grid.join(hourly, ["word", "snapshot_end"], "left")
+    filled = grid.join(counts, ["word", "snapshot_end"], "left")
     upto = Window.partitionBy("word").orderBy("snapshot_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return filled.select(
         "snapshot_end", "word", F.sum(F.coalesce("n", F.lit(0))).over(upto).cast("bigint").alias("total")

@@ -1,15 +1,21 @@
 """Stored tables and files as streams.
 
-Jobs in this package never rely on the order in which files are picked up: batch
-membership and time are explicit columns, so a stored table gives the same final state as a
-live run however its files are delivered.
+Most jobs never rely on the order in which files are picked up: batch membership and time are
+explicit columns, so a stored table gives the same final state as a live run however its files
+are delivered.  Jobs whose answer does depend on the order of arrival get their rows from
+``deliver_in_order``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from collections.abc import Callable, Sequence
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType, TimestampType
+
+from eddy.operators.running import global_rank
 from eddy.sources.tables import SCHEMAS, table_path
 
 
@@ -33,3 +39,71 @@ def stream_files(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path``, in order; none if it does not exist."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = files.listStatus(where) if files.exists(where) else []
+    return sorted(entry.getPath().getName() for entry in found if entry.isDirectory())
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(source).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.rename(path(source), path(target)):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def _position(rows: DataFrame, order: Sequence[str]) -> Column:
+    is_time = {f.name for f in rows.schema if isinstance(f.dataType, TimestampType)}
+    return F.struct(*[(F.unix_micros(c) if c in is_time else F.col(c)).alias(c) for c in order])
+
+
+def deliver_in_order(
+    rows: DataFrame, order: Sequence[str], batch_rows: int, folder: str, start: Callable[[DataFrame], StreamingQuery]
+) -> None:
+    """Stream ``rows`` in ``order``, ``batch_rows`` of them in each micro-batch.
+
+    The rows are read once and written to a staging folder, a subfolder for each delivery.  One
+    after the other is then moved into the folder that the stream reads, each when the one before
+    it has been processed.  ``start`` starts the query and must leave it running.
+
+    Called again with the same ``folder``, the stream goes on where it stopped: a delivery that was
+    moved but not processed comes first, then those that are still staged, then the rows that follow
+    the last delivered one.  A staging folder whose write broke off has no success marker and is left alone.
+    """
+    spark, feed, staging = rows.sparkSession, f"{folder}/feed", f"{folder}/staged"
+    files = spark._jvm.org.apache.hadoop.fs.Path(feed).getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(spark._jvm.org.apache.hadoop.fs.Path(feed))
+    delivered, query = len(subfolders(spark, feed)), None
+
+    def process() -> None:
+        nonlocal query
+        query = query or start(spark.readStream.schema(rows.schema).parquet(f"{feed}/*"))
+        query.processAllAvailable()
+
+    def deliver(stage: str) -> None:
+        nonlocal delivered
+        for name in sorted(subfolders(spark, stage), key=lambda name: int(name.partition("=")[2])):
+            _move(spark, f"{stage}/{name}", f"{feed}/{delivered:08d}")
+            delivered += 1
+            process()
+
+    try:
+        if delivered:
+            process()
+        stages = subfolders(spark, staging)
+        for stage in stages:
+            if files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{staging}/{stage}/_SUCCESS")):
+                deliver(f"{staging}/{stage}")
+        if delivered:
+            last = spark.read.schema(rows.schema).parquet(f"{feed}/*").agg(F.max(_position(rows, order))).scalar()
+            rows = rows.where(_position(rows, order) > last)
+        numbered = global_rank(rows, order, "delivery").withColumn("delivery", F.floor((F.col("delivery") - 1) / batch_rows))
+        numbered.write.partitionBy("delivery").parquet(f"{staging}/{len(stages):08d}")
+        deliver(f"{staging}/{len(stages):08d}")
+    finally:
+        if query is not None:
+            query.stop()

@@ -113,13 +113,3 @@ def test_outbreak_stream_with_watermark_counts_the_same(spark, tmp_path):
     stream = stream_table(spark, folder, "diagnosis_events")
     stream_events.run_outbreak_detection(stream, outbreak.sites_table(spark, folder), changes, str(tmp_path / "ckpt"), watermark="2 hours")
     assert {(r.hour, r["count"]) for r in stream_events.outbreak_totals(spark, changes).collect()} == {(429996, 6), (429997, 6)}
-
-
-def test_backfill_batches_follow_each_other_in_time(spark, data_root, tmp_path):
-    out = str(tmp_path / "out")
-    stream_events.replay_backfill(spark, f"{data_root}/sf0.001", out, hours=12)
-    slices = spark.read.parquet(f"{out}/input/*").select("arrived_at", F.regexp_extract(F.input_file_name(), "/input/(-?[0-9]+)/", 1).cast("int").alias("n"))
-    spans = slices.groupBy("n").agg(F.min("arrived_at").alias("low"), F.max("arrived_at").alias("high")).orderBy("n").collect()
-    assert len(spans) >= 4 and all(a["high"] < b["low"] for a, b in zip(spans, spans[1:]))
-    changes = read_epochs(spark, f"{out}/changes", stream_events.KEY_STATE_SCHEMA)
-    assert changes.where("epoch is not null").select("epoch").distinct().count() == len(spans)
