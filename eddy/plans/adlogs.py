@@ -166,16 +166,39 @@ def _delay_at(share: float) -> F.Column:
     return F.aggregate("_d", start, step, lambda state: state["found"])
 
 
+def lines_with_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted lines with ``received_at`` and the ``start`` of their hour; hours that are no real time are left out."""
+    logs = spread(read_table(spark, tables_dir, "ad_logs", ["log_id", "kind", "line", "received_at"]))
+    parsed, _ = parse_lines(logs, keep=["received_at"])
+    written = F.when(F.col("hour").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}$"), F.translate("hour", "T", " "))
+    return parsed.withColumn("start", F.try_to_timestamp(written, F.lit("yyyy-MM-dd HH"))).where("start is not null")
+
+
+def ad_report_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of the hourly report that changed after their hour had ended, with the figures before and after.
+
+    ``first_*`` are the figures from the lines that had arrived when the hour ended;
+    ``corrected_at`` is the arrival of the last line after that.
+    """
+    late = F.col("received_at") > F.col("start") + F.expr("INTERVAL 1 HOUR")
+    lines = lines_with_start(spark, tables_dir).withColumn("late", late)
+    number = lambda kind, when: F.count(F.when((F.col("kind") == kind) & when, 1))
+    cost = lambda when: F.coalesce(F.sum(F.when((F.col("kind") == "bill") & when, F.col("cost"))), F.lit(0).cast("bigint"))
+    any_line = F.lit(True)
+    return lines.groupBy(*KEYS).agg(
+        number("view", ~F.col("late")).alias("first_views"), number("click", ~F.col("late")).alias("first_clicks"), cost(~F.col("late")).alias("first_cost"),
+        number("view", any_line).alias("views"), number("click", any_line).alias("clicks"), cost(any_line).alias("cost"),
+        F.max(F.when(F.col("late"), F.col("received_at"))).alias("corrected_at"),
+    ).where("corrected_at is not null")
+
+
 def ad_report_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour, how many accepted lines arrived after the hour had ended, and how late.
 
     The delays are in whole seconds, rounded up; they tell how long the rows of an hour must
     stay open.  Hours that are no real time are left out.
     """
-    logs = spread(read_table(spark, tables_dir, "ad_logs", ["log_id", "kind", "line", "received_at"]))
-    parsed, _ = parse_lines(logs, keep=["received_at"])
-    written = F.when(F.col("hour").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}$"), F.translate("hour", "T", " "))
-    timed = parsed.withColumn("start", F.try_to_timestamp(written, F.lit("yyyy-MM-dd HH"))).where("start is not null")
+    timed = lines_with_start(spark, tables_dir)
     micros = F.unix_micros("received_at") - F.unix_micros("start") - F.lit(3_600_000_000)
     delay = F.when(micros > 0, F.ceil(micros / 1_000_000)).cast("bigint")
     counts = timed.groupBy("hour", delay.alias("delay")).agg(F.count(F.lit(1)).alias("n"))
@@ -248,6 +271,16 @@ FROM split s JOIN ad_logs a USING (log_id)
 WHERE s.log_id NOT IN (SELECT log_id FROM parsed WHERE kind <> 'bill' OR cost IS NOT NULL)"""
 
 
+REPORT_CORRECTIONS_SQL = PARSED_AD_LOGS_SQL + """, timed AS (
+    SELECT a.*, l.received_at, l.received_at > try_strptime(replace(hour, 'T', ' '), '%Y-%m-%d %H') + INTERVAL 1 HOUR AS late
+    FROM accepted a JOIN ad_logs l USING (log_id) WHERE regexp_full_match(hour, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}')
+)
+SELECT hour, line_item, account, ad_group, count(*) FILTER (kind = 'view' AND NOT late) AS first_views,
+       count(*) FILTER (kind = 'click' AND NOT late) AS first_clicks, coalesce(sum(cost) FILTER (NOT late), 0)::BIGINT AS first_cost,
+       count(*) FILTER (kind = 'view') AS views, count(*) FILTER (kind = 'click') AS clicks, coalesce(sum(cost), 0)::BIGINT AS cost,
+       max(received_at) FILTER (late) AS corrected_at
+FROM timed WHERE late IS NOT NULL GROUP BY hour, line_item, account, ad_group HAVING bool_or(late)"""
+
 RESENT_CHARGES_SQL = """WITH bills AS (
     SELECT line, split_part(line, chr(9), 4) AS account, TRY_CAST(split_part(line, chr(9), 5) AS BIGINT) AS cost, split_part(line, chr(9), 7) AS written,
            len(string_split(rtrim(line, chr(9)), chr(9))) AS fields

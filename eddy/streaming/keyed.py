@@ -54,15 +54,6 @@ def tumbling_key_counts(spark: SparkSession, tables_dir: str, out_path: str | No
     return run_to_latest(counts, ["event_key", "window_start", "window_end"], out_path or work_dir(spark, "tumbling_counts"))
 
 
-def sliding_key_sums(
-    spark: SparkSession, tables_dir: str, out_path: str | None = None, size: str = "2 seconds", slide: str = "1 second"
-) -> DataFrame:
-    """Amounts summed per key in arrival-time windows of ``size`` that slide by ``slide``."""
-    events = stream_table(spark, tables_dir, "timed_events").where(F.col("amount").isNotNull())
-    sums = windowed(events, "arrived_at", size, ["event_key"], {"total": F.sum(F.col("amount").cast("bigint"))}, slide=slide)
-    return run_to_latest(sums, ["event_key", "window_start", "window_end"], out_path or work_dir(spark, "sliding_sums"))
-
-
 def latest_contacts(people: DataFrame, attrs: DataFrame) -> DataFrame:
     """The current record of every id in two streams of records, whichever side comes first.
 

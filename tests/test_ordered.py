@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from eddy.plans import ticks, window_joins, words
+from eddy.plans import events, ticks, window_joins, words
 from eddy.sources import replay
 from eddy.sources.tables import SCHEMAS
 from eddy.streaming import ordered
@@ -31,6 +31,7 @@ def key_states(spark, tables_dir):
 JOBS = {
     "replay_backfill": (ordered.replay_backfill, key_states, 700),
     "window_left_join": (ordered.window_left_join_stream, window_joins.window_left_join, 700),
+    "sliding_key_sums": (ordered.sliding_key_sums, events.sliding_key_sums, 700),
     "tick_window_firings": (ordered.tick_window_firings_stream, ticks.tick_window_firings, 40),
     "running_count_per_token": (ordered.running_count_per_token_stream, words.running_count_per_token, 60),
     "running_snapshot_all_keys": (ordered.running_snapshot_all_keys_stream, words.running_snapshot_all_keys, 60),
