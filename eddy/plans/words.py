@@ -209,11 +209,15 @@ def approx_top_words_per_day(
 
 
 def word_total_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each request answered with the summed prose-word totals of its words.
+    """Each request answered with the summed prose-word totals of its words."""
+    return request_word_totals(spark, tables_dir, word_counts(feed_lines(spark, tables_dir, "docs", ("line",)), SPACE, name="total"))
+
+
+def request_word_totals(spark: SparkSession, tables_dir: str, totals: DataFrame) -> DataFrame:
+    """Each request answered with the sum of what ``totals`` (columns ``word`` and ``total``) has for its words.
 
     Unknown words add nothing; a request whose words all miss, or a null request, gets 0.
     """
-    totals = word_counts(feed_lines(spark, tables_dir, "docs", ("line",)), SPACE, name="total")
     requests = feed_lines(spark, tables_dir, "requests", ("line_id", "line")).withColumnRenamed("line_id", "request_id")
     words = tokenize(requests, "line", SPACE, keep=["request_id"], token="word", position=None)
     found = words.join(totals, "word").groupBy("request_id").agg(F.sum("total").alias("_sum"))

@@ -17,6 +17,7 @@ from eddy.operators.running import global_rank, running_aggregate
 from eddy.operators.sinks import write_table
 from eddy.operators.tokens import tokenize
 from eddy.operators.windows import windowed
+from eddy.plans.words import request_word_totals
 from eddy.session import work_dir
 from eddy.sources.replay import stream_table
 from eddy.sources.tables import read_table
@@ -69,6 +70,18 @@ def live_word_count(spark: SparkSession, tables_dir: str, out_path: str | None =
     return write_table(report.select("word", "count", "rank"), new_report(base))
 
 
+def word_total_lookup(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Each request answered from the totals that the running word count keeps in its state.
+
+    The count first takes in the prose that is new since the last call with this ``out_path``; what it
+    has counted before is not read again.
+    """
+    base = out_path or work_dir(spark, "word_total_lookup")
+    run_word_totals(feed_stream(spark, tables_dir, "docs"), f"{base}/changes", f"{base}/checkpoint")
+    state = spark.read.format("statestore").load(f"{base}/checkpoint")
+    return request_word_totals(spark, tables_dir, state.select("key.word", F.col("value.count").alias("total")))
+
+
 # Sliding windows ------------------------------------------------------------------------
 
 WINDOW_COUNT_SCHEMA = StructType(

@@ -31,6 +31,7 @@ RESUMABLE = {
     "contact_prefix_join": stream_events.contact_prefix_join,
     "outbreak_detection": stream_events.outbreak_detection,
     "contact_directory": keyed.contact_directory,
+    "word_total_lookup": stream_words.word_total_lookup,
 }
 STREAMED = ["raw_lines", "ad_logs", "contacts", "contact_attrs", "diagnosis_events"]
 
@@ -88,6 +89,7 @@ def test_stream_forms_equal_stored_forms(spark, tables_dir):
     pairs = [
         (stream_words.blacklist_word_count, words.blacklist_word_count_batch),
         (stream_words.sliding_word_counts, words.sliding_word_counts_batch),
+        (stream_words.word_total_lookup, words.word_total_lookup),
         (stream_events.ad_hourly_report_stream, adlogs.ad_hourly_report),
         (stream_events.contact_prefix_join, contacts.contact_prefix_join_batch),
     ]
