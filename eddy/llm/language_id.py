@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from eddy.llm.inputs import is_held_out, read_corpus_table
 
-LETTER = re.compile(r"[^\W\d_]")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 PROFILE = 300
 UNKNOWN = "und"
@@ -81,7 +80,7 @@ def nearest_language(text: str | None, names: list[str], grams: np.ndarray, rank
     ``ranks`` holds a row for each of the sorted ``grams`` and a column for each language; an
     n-gram that a profile lacks has the rank ``PROFILE``.
     """
-    if not text or not names or not LETTER.search(text):
+    if not text or not names or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0
     own = ranked(*ngram_counts(text))
     at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)

@@ -108,3 +108,9 @@ def test_quality_verdicts(spark):
     assert all(kept[i]["kept"] == (i < 100) for i in range(200))
     assert all(kept[i]["base_failed"] and not kept[i]["kept"] for i in (300, 301, 302))
     assert quality.fit_quality_model(docs, docs.where("quality = 1")) is None
+
+
+def test_numerals_are_no_letters():
+    grams, ranks = language_id.ngram_counts("a sun")[0], np.zeros((len(language_id.ngram_counts("a sun")[0]), 1), dtype="int64")
+    judge = lambda text: language_id.nearest_language(text, ["north"], grams, ranks)[0]
+    assert [judge(t) for t in ("½ ²", "Ⅷ 3_", "", None, "1 é")] == ["und", "und", "und", "und", "north"]
