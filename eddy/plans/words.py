@@ -250,7 +250,11 @@ def trending_tag_words(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     """
     lines = feed_lines(spark, tables_dir, "tags", ("arrived_at", "line"))
     tokens = tokenize(lines, "line", COMMA, keep=["arrived_at"], token="word", position=None)
-    counts = windowed(tokens, "arrived_at", "5 minutes", ["word"], {"n": F.count(F.lit(1))})
+    return rising_words(windowed(tokens, "arrived_at", "5 minutes", ["word"], {"n": F.count(F.lit(1))}), k)
+
+
+def rising_words(counts: DataFrame, k: int) -> DataFrame:
+    """The ranking of ``trending_tag_words`` from the counts ``n`` of every word in five minutes."""
     marks = F.expr("sequence(window_end, window_end + INTERVAL 115 MINUTES, INTERVAL 5 MINUTES)")
     in_past_hour = F.expr("window_end > mark - INTERVAL 1 HOUR")
     used = counts.withColumn("mark", F.explode(marks)).groupBy("mark", "word").agg(

@@ -35,6 +35,7 @@ JOBS = {
     "tick_window_firings": (ordered.tick_window_firings_stream, ticks.tick_window_firings, 40),
     "running_count_per_token": (ordered.running_count_per_token_stream, words.running_count_per_token, 60),
     "running_snapshot_all_keys": (ordered.running_snapshot_all_keys_stream, words.running_snapshot_all_keys, 60),
+    "trending_tag_words": (ordered.trending_tag_words_stream, words.trending_tag_words, 60),
     "request_running_totals": (ordered.request_running_totals, requests_by_hand, 80),
 }
 
