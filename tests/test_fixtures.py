@@ -117,24 +117,26 @@ def test_ad_report_from_log_lines(spark, tmp_path):
     assert parsed.count() == 7
 
 
-def test_lateness_sequence(spark, tmp_path):
-    # Made-up tick lines for the test, with three malformed ones at the end.
-    seq = ["key1@0", "key1@13", "key1@9", "key1@20", "key1@5", "key1@24", "key1@6", "key1@25", "key1@7", "key1@30",
-           "key1@", "@12", "key1@12.5"]
+def test_late_ticks_of_two_keys(spark, tmp_path):
+    # Made-up ticks of an oven and a sink.  A window is due when a tick lies ten seconds past its end,
+    # whatever its key, and closed for good five seconds later.
+    ticks_and_classes = [
+        ("oven@104", "on_time"), ("sink@118", "on_time"), ("oven@101", "on_time"), ("sink@122", "on_time"), ("oven@109", "late"),
+        ("sink@103", "late"), ("sink@131", "on_time"), ("oven@107", "dropped"), ("oven@116", "late"), ("sink@129", "on_time"),
+    ]
     folder = make_tables(spark, str(tmp_path), {
-        "raw_lines": [(i, "ticks", i, at(i), line) for i, line in enumerate(seq)]
+        "raw_lines": [(i, "ticks", i, at(i), line) for i, (line, _) in enumerate(ticks_and_classes)]
     })
     classes = [r["class"] for r in ticks.tick_lateness_classes(spark, folder).orderBy("line_id").collect()]
-    # '@12' parses with an empty key and arrives after the watermark passed its window.
-    assert classes == ["on_time"] * 4 + ["late", "on_time", "late", "on_time", "dropped", "on_time", "late"]
-    base = ticks.BASE_MS // 1000
-    report = {(r.key, int(r.window_start.timestamp()) - base): r["count"] for r in ticks.tick_late_window_report(spark, folder).collect()}
-    assert report[("key1", 0)] == 4 and report[("key1", 10)] == 1 and report[("", 10)] == 1 and report[("key1", 20)] == 3 and report[("key1", 30)] == 1
-    firings = sorted(
-        (int(r.window_start.timestamp()) - base, r.firing, r["count"], r.trigger_line_id)
-        for r in ticks.tick_window_firings(spark, folder).where(F.col("key") == "key1").collect()
-    )
-    assert firings == [(0, 1, 2, 3), (0, 2, 3, 4), (0, 3, 4, 6), (10, 1, 1, 9), (20, 1, 3, None), (30, 1, 1, None)]
+    assert classes == [c for _, c in ticks_and_classes]
+    second = lambda r: int(r.window_start.timestamp()) - ticks.BASE_MS // 1000
+    report = {(r.key, second(r)): r["count"] for r in ticks.tick_late_window_report(spark, folder).collect()}
+    assert report == {("oven", 100): 3, ("oven", 110): 1, ("sink", 100): 1, ("sink", 110): 1, ("sink", 120): 2, ("sink", 130): 1}
+    firings = {(r.key, second(r), r.firing, r["count"], r.trigger_line_id) for r in ticks.tick_window_firings(spark, folder).collect()}
+    assert firings == {
+        ("oven", 100, 1, 2, 3), ("oven", 100, 2, 3, 4), ("oven", 110, 1, 1, 8), ("sink", 100, 1, 1, 5),
+        ("sink", 110, 1, 1, 6), ("sink", 120, 1, 2, None), ("sink", 130, 1, 1, None),
+    }
 
 
 def test_far_ticks_are_kept(spark, tmp_path):
