@@ -18,13 +18,6 @@ def count_by_key(df: DataFrame, keys: Sequence[str | Column], name: str = "count
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def sum_by_key(df: DataFrame, keys: Sequence[str], value: str, name: str = "total") -> DataFrame:
-    """Sum of ``value`` per key as a 64-bit number, with the key's row count."""
-    return df.groupBy(*keys).agg(
-        F.sum(F.col(value).cast("bigint")).alias(name), F.count(F.lit(1)).alias("rows")
-    )
-
-
 def sum_all(df: DataFrame, value: str, name: str = "total") -> DataFrame:
     """Ungrouped sum, 0 when there is no non-null value."""
     return df.agg(F.coalesce(F.sum(F.col(value).cast("bigint")), F.lit(0).cast("bigint")).alias(name))

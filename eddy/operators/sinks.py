@@ -1,11 +1,10 @@
-"""Sinks: stored tables, per-window text files and per-partition rendering."""
+"""Sinks: stored tables and per-window text files."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable
 
-import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -54,32 +53,3 @@ def write_window_files(
         .write.partitionBy("window")
         .text(path)
     )
-
-
-def render_partitions(df: DataFrame, column: str) -> DataFrame:
-    """One row per partition: its index, its row count and ``{a,b,c}`` of ``column``.
-
-    Runs inside each task over Arrow batches (``mapInPandas``); a partition is never merged
-    with another, and nothing is collected to the driver.
-    """
-
-    def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        pieces: list[str] = []
-        for batch in batches:
-            pieces.extend(batch[column].astype(str).tolist())
-        yield pd.DataFrame(
-            {
-                "partition": [TaskContext.get().partitionId()],
-                "words": [len(pieces)],
-                "rendered": ["{" + ",".join(pieces) + "}"],
-            }
-        )
-
-    return df.select(column).mapInPandas(render, "partition int, words long, rendered string")
-
-
-def write_partitions(df: DataFrame, sink: Callable[[Iterator[Row]], None]) -> None:
-    """Hand each partition's rows to ``sink`` on the executors (``foreachPartition``)."""
-    df.foreachPartition(sink)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eddy.functions.geo import equirect_km
 from eddy.functions.text import integer_text
 from eddy.functions.time import hour_of_epoch_ms
+from eddy.operators.nearest import label_nearest
 from eddy.operators.sites import label_sites, site_array
 from eddy.sources.tables import read_table
 
@@ -55,6 +56,17 @@ def nearest_site_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_sites(df, sites_table(spark, tables_dir), metric="legacy").select("event_id", "lat", "lng", "site")
 
 
+def nearest_outbreak_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every diagnosis report with the outbreak report that was filed closest to it.
+
+    ``outbreak_event_id`` is the smallest id at the nearest place; it and ``distance_km`` are
+    null for reports without coordinates.
+    """
+    filed = read_table(spark, tables_dir, "outbreak_reports").select(F.col("event_id").alias("site"), "lat", "lng")
+    near = label_nearest(reports(spark, tables_dir).select("event_id", "lat", "lng"), filed)
+    return near.select("event_id", "lat", "lng", F.col("site").alias("outbreak_event_id"), "distance_km")
+
+
 def with_outbreak_key(df: DataFrame, sites: DataFrame) -> DataFrame:
     """Add ``site``, ``hour`` (hours since the epoch) and ``outbreak_key`` = site:code:hour."""
     labelled = label_sites(df, sites)

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from eddy.functions.text import COMMA, SPACE, utf16_length
 from eddy.operators.aggregates import count_by_key, top_k
 from eddy.operators.joins import exclude_keys, only_keys
+from eddy.operators.rendered_text import write_rendered
 from eddy.operators.running import global_rank, running_aggregate
-from eddy.operators.sinks import render_partitions, write_table
+from eddy.operators.sinks import write_table
 from eddy.operators.tokens import tokenize
 from eddy.operators.windows import gapped_windowed, windowed
 from eddy.session import work_dir
@@ -72,8 +73,8 @@ def word_length_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokens.distinct().select("word", utf16_length("word").alias("length"))
 
 
-def partition_render(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
-    """Each partition of tag words rendered by a sink as one ``{a,b,c}`` text.
+def partition_render(spark: SparkSession, tables_dir: str, out_path: str | None = None, partitions: int | None = None) -> DataFrame:
+    """Each partition of tag words rendered by a sink as one ``{a,b,c}`` file; the written files.
 
     ``partitions`` re-spreads the words evenly first; by default the scan's partitions
     are used as they are.
@@ -81,7 +82,7 @@ def partition_render(spark: SparkSession, tables_dir: str, partitions: int | Non
     words = tokenize(feed_lines(spark, tables_dir, "tags", ("line",), spread_small=False), "line", COMMA, token="word", position=None)
     if partitions:
         words = words.repartition(partitions)
-    return render_partitions(words, "word")
+    return write_rendered(words, "word", out_path or work_dir(spark, "partition_render"))
 
 
 def per_batch_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,11 +4,15 @@ at every rank, whatever order ties take.  The exact answers come from plain pand
 from __future__ import annotations
 
 import math
+import os
+from types import SimpleNamespace
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from eddy.operators import rendered_text
 from eddy.plans import adlogs, events, outbreak, traffic, words
 from eddy.streaming import events as stream_events
 
@@ -121,12 +125,28 @@ def test_site_distances(spark, folder):
         assert r["distance_km"] == pytest.approx(6371 * math.hypot(x, math.radians(s["lat"] - r["lat"])), rel=1e-9)
 
 
-def test_rendered_partitions_hold_every_word(spark, folder, tokens):
-    rendered = [r[-1] for r in words.partition_render(spark, folder).collect()]
+def test_rendered_partitions_hold_every_word(spark, folder, tokens, tmp_path):
+    files = words.partition_render(spark, folder, str(tmp_path), partitions=3).collect()
+    assert sorted(os.listdir(tmp_path / "text")) == sorted(r["file"] for r in files) and len(files) == 3
+    assert sorted(os.listdir(tmp_path)) == ["files", "text"]
+    assert sum(r["words"] for r in files) == len(tokens("tags", ","))
+    rendered = [(tmp_path / "text" / r["file"]).read_text() for r in files]
     assert all(t.startswith("{") and t.endswith("}") for t in rendered)
     assert sum(t.count(",") + 1 for t in rendered if t != "{}") == len(tokens("tags", ","))
 
 
+def test_rendering_keeps_one_file_of_a_repeated_task(tmp_path, monkeypatch):
+    task = SimpleNamespace(partitionId=lambda: 3)
+    monkeypatch.setattr(rendered_text, "TaskContext", SimpleNamespace(get=lambda: task))
+    batches = [pa.RecordBatch.from_pydict({"w": pa.array(part, pa.string())}) for part in (["a", "b"], [], ["c", None])]
+    first, second = (rendered_text.RenderedTextWriter(str(tmp_path)) for _ in range(2))
+    first.write(iter(batches))
+    first.commit([first.write(iter(batches)), None])
+    assert [f.read_text() for f in (tmp_path / "text").iterdir()] == ["{a,b,c,}"]
+    second.abort([second.write(iter(batches))])
+    assert len(list((tmp_path / "text").iterdir())) == 1 and sorted(f.name for f in tmp_path.iterdir()) == ["files", "text"]
+
+
 def test_late_lines(spark, folder):
     logs = read(folder, "ad_logs")[["log_id", "received_at"]]
     rows = adlogs.parse_lines(adlogs.ad_logs(spark, folder))[0].select("log_id", "hour").toPandas().merge(logs, on="log_id")
