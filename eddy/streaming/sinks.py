@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,26 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 
+#: Keeps the state of a stream on local disk instead of in memory, and stores only its changes with each batch.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Use ``values`` as settings of the session for a while; a query keeps those it starts with."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def epoch_schema(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField("epoch", LongType(), True)])
 
@@ -60,10 +81,12 @@ def run(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None)
 
     The default trigger processes everything available now (in several micro-batches if
     the source limits them) and stops; a live deployment passes e.g.
-    ``{"processingTime": "1 second"}`` and keeps the query running.  Returns the query, so the caller can watch or stop it.
+    ``{"processingTime": "1 second"}`` and keeps the query running.  State lies on disk, so it may
+    exceed an executor's memory.  Returns the query, so the caller can watch or stop it.
     """
     trigger = trigger or {"availableNow": True}
-    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    with settings(SparkSession.active(), STATE_ON_DISK):
+        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     if "availableNow" in trigger or "once" in trigger:
         query.awaitTermination()
         if query.exception() is not None:
