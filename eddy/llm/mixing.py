@@ -8,6 +8,7 @@ the probability of their cell.  Everything runs as DataFrame operations.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 from functools import reduce
 
@@ -20,7 +21,7 @@ from eddy.session import work_dir
 MARGINS = ("source", "lang", "topic")
 CHARS_PER_TOKEN = 4
 #: Topics by literal cues in the text; the first one found decides.
-TOPIC_CUES = {"tables": (" | ",), "software": ("License", "password=", "token = "), "contacts": ("@",)}
+TOPIC_CUES = {"tables": (" | ",), "software": ("License", "password=", "token = "), "contacts": ("@", "[email]", "[phone]")}
 
 
 def topic_of(text: Column, cues: Mapping[str, tuple[str, ...]] = TOPIC_CUES) -> Column:
@@ -53,26 +54,32 @@ def rake(cells: DataFrame, targets: DataFrame, fraction: float, rounds: int = 30
 
     Together the documents drawn hold about ``fraction`` of all tokens, split as ``targets``
     ask.  No probability exceeds one: where a small cell can't fill its target, the others of
-    its margins make up for it.  A value without a target keeps its own share.  Raking ends when
-    no probability moves by more than ``tolerance`` of itself, or after ``rounds``.
+    its margins make up for it.  A value without a target keeps its own share, and one with a target
+    of zero is left out.  Raking ends when no probability moves by more than ``tolerance`` of
+    itself, or after ``rounds``.  A warning tells when a target is then missed by more than one
+    part in a hundred of all tokens drawn, because the documents can't meet it.
     """
     for m in MARGINS:
         goal = targets.where(F.col("margin") == m).select(F.col("value").alias(m), F.col("share").alias(f"{m}_share"))
         cells = cells.join(goal, m, "left")
     whole = cells.agg(F.sum("tokens")).first()[0] or 0.0
     cells = stored(cells.withColumn("probability", F.lit(float(fraction))))
+    expected = lambda m: F.sum(F.col("tokens") * F.col("probability")).over(Window.partitionBy(m))
+    wanted = lambda m: F.coalesce(F.col(f"{m}_share") * whole, F.sum("tokens").over(Window.partitionBy(m))) * fraction
+    ratio = lambda a, b: F.when(b > 0, a / b)
     for _ in range(rounds):
         new = cells.withColumn("before", F.col("probability"))
         for m in MARGINS:
-            own = Window.partitionBy(m)
-            expected = F.sum(F.col("tokens") * F.col("probability")).over(own)
-            wanted = F.coalesce(F.col(f"{m}_share") * whole, F.sum("tokens").over(own)) * fraction
-            new = new.withColumn("probability", F.least(F.lit(1.0), F.col("probability") * wanted / expected))
+            new = new.withColumn("probability", F.least(F.lit(1.0), F.col("probability") * F.coalesce(ratio(wanted(m), expected(m)), F.lit(0.0))))
         new = stored(new)
-        moved = new.agg(F.max(F.abs(F.col("probability") / F.col("before") - 1))).first()[0]
+        moved = new.agg(F.max(F.abs(ratio(F.col("probability"), F.col("before")) - 1))).first()[0]
         cells = new.drop("before")
         if moved is None or moved <= tolerance:
             break
+    misses = cells.select(*[F.abs(expected(m) - wanted(m)).alias(m) for m in MARGINS]).agg(*[F.max(m).alias(m) for m in MARGINS]).first()
+    missed = {m: round(misses[m] / (whole * fraction), 3) for m in MARGINS if (misses[m] or 0) > 0.01 * whole * fraction}
+    if missed:
+        warnings.warn(f"the documents can't meet all targets; greatest misses as shares of the tokens drawn: {missed}", stacklevel=2)
     return cells.select(*MARGINS, "probability")
 
 

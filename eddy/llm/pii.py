@@ -37,6 +37,8 @@ CANDIDATES = [
     ("phone", r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}(?![0-9])"),
     ("phone", r"(?<![0-9])[0-9]{7,11}+(?![0-9])"),
 ]
+#: Cuts a text into pieces of a few thousand characters, each at a blank or line end that no pattern can span.
+PIECE = r"(?s).{4096}.*?(?:(?<=\n)|(?<=[^0-9 ().+-] )|(?<= )(?=\+))|.+"
 PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 FEATURES = ["kind", "digits", "others", "plus", "brackets", "luhn", "first", "before", "after"]
 
@@ -109,20 +111,26 @@ def described(text: Column, kind: str, span: Column) -> Column:
 
 
 def find_spans(docs: DataFrame) -> DataFrame:
-    """Each row of ``docs`` as ``row``, its ``base`` spans and its ``candidates``.
+    """Each row of ``docs`` as ``row``, and its text in ``pieces``.
 
-    Both are in order of kind; spans of one pattern are in order of place.
+    A piece has its place ``at`` in the text, its ``text``, and the ``base`` spans and ``candidates``
+    found there, with places inside the piece.  All later work stays within a piece, so that
+    its cost grows with the length of a text and not with its square.
     """
-    text = F.col("text")
-    rows = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.select("*", *[located(text, BASE[k]).alias(f"found_{k}") for k in KINDS],
-                       *[located(text, pattern).alias(f"near_{i}") for i, (_, pattern) in enumerate(CANDIDATES)])
-    valid = lambda k: lambda s: passes(k, s["match"])
-    place = lambda k: lambda s: F.struct(F.lit(KINDS.index(k)).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
-    candidate = lambda k: lambda s: described(text, k, s)
-    base = [F.transform(F.filter(f"found_{k}", valid(k)), place(k)) for k in KINDS]
-    near = [F.transform(f"near_{i}", candidate(k)) for i, (k, _) in enumerate(CANDIDATES)]
-    return rows.select("row", F.concat(*base).alias("base"), F.concat(*near).alias("candidates"))
+    none = F.array(F.lit(0))
+    longer = lambda ends, piece: F.concat(ends, F.array(F.element_at(ends, -1) + F.length(piece)))
+    rows = docs.select(F.struct("*").alias("row"), F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(PIECE), F.lit(0)).alias("texts"))
+    rows = rows.select("row", "texts", F.aggregate("texts", none, longer).alias("starts"))
+
+    def searched(text: Column, i: Column) -> Column:
+        valid = lambda k: lambda s: passes(k, s["match"])
+        place = lambda k: lambda s: F.struct(F.lit(KINDS.index(k)).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
+        candidate = lambda k: lambda s: described(text, k, s)
+        base = [F.transform(F.filter(located(text, BASE[k]), valid(k)), place(k)) for k in KINDS]
+        near = [F.transform(located(text, pattern), candidate(k)) for k, pattern in CANDIDATES]
+        return F.struct(F.col("starts")[i].alias("at"), text.alias("text"), F.concat(*base).alias("base"), F.concat(*near).alias("candidates"))
+
+    return rows.select("row", F.transform("texts", searched).alias("pieces"))
 
 
 @dataclass(frozen=True)
@@ -162,7 +170,7 @@ def fit_span_model(docs: DataFrame, max_docs: int = 20_000, precision: float = 0
     chosen = with_number.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs).distinct()
     spans = find_spans(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     same = F.exists("base", lambda b: (b["kind"] == F.col("c.kind")) & (b["start"] == F.col("c.start")) & (b["end"] == F.col("c.end")))
-    rows = spans.select("row.doc_id", "base", F.explode("candidates").alias("c"))
+    rows = spans.select("row.doc_id", F.explode("pieces").alias("p")).select("doc_id", "p.base", F.explode("p.candidates").alias("c"))
     rows = rows.select(*[f"c.{f}" for f in FEATURES], same.cast("double").alias("label"), (F.xxhash64("doc_id") % 2 == 0).alias("fitting"))
     rows = stored(rows).coalesce(4)
     counts = {r["label"]: r["count"] for r in rows.where("fitting").groupBy("label").count().collect()}
@@ -181,26 +189,41 @@ def fit_span_model(docs: DataFrame, max_docs: int = 20_000, precision: float = 0
     return SpanModel(trees, thresholds)
 
 
-def personal_spans(docs: DataFrame, model: SpanModel | None) -> DataFrame:
-    """Each row of ``docs`` as ``row``, its ``base`` spans and ``spans``, the base spans with those that were added.
+def chosen_spans(piece: Column, model: SpanModel | None) -> Column:
+    """The base spans of a piece and the candidates that the model adds.
 
     A candidate that overlaps a base span is not added, and of accepted candidates that overlap
-    one another the first and longest stays.  Null and empty texts have no spans.
+    one another the first and longest stays.
     """
-    found = find_spans(docs)
     if model is None:
-        return found.select("row", "base", F.col("base").alias("spans"))
+        return piece["base"]
     overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
-    free = F.filter("candidates", lambda c: ~F.exists("base", lambda b: overlap(b, c)) & model.accepts(c))
+    free = F.filter(piece["candidates"], lambda c: ~F.exists(piece["base"], lambda b: overlap(b, c)) & model.accepts(c))
     places = F.array_sort(F.array_distinct(F.transform(free, lambda c: F.struct(c["start"].alias("start"), (-c["end"]).alias("back"), c["kind"].cast("int").alias("kind")))))
-    rows = found.select("row", "base", places.alias("places"))
     none = F.array().cast("array<struct<kind:int,start:int,end:int>>")
 
     def take(kept: Column, c: Column) -> Column:
         span = F.struct(c["kind"].alias("kind"), c["start"].alias("start"), (-c["back"]).alias("end"))
         return F.when(F.exists(kept, lambda k: overlap(k, span)), kept).otherwise(F.concat(kept, F.array(span)))
 
-    return rows.select("row", "base", F.array_sort(F.concat("base", F.aggregate("places", none, take))).alias("spans"))
+    return F.concat(piece["base"], F.aggregate(places, none, take))
+
+
+def personal_spans(docs: DataFrame, model: SpanModel | None) -> DataFrame:
+    """Each row of ``docs`` as ``row``, its ``base`` spans, all ``spans``, and its ``redacted`` text.
+
+    ``spans`` are the base spans with those that the model adds, in order of kind and place.
+    Null and empty texts have no spans and stay as they are.
+    """
+    chosen = lambda p: F.struct(p["at"].alias("at"), p["text"].alias("text"), p["base"].alias("base"), chosen_spans(p, model).alias("spans"))
+    found = find_spans(docs).select("row", F.transform("pieces", chosen).alias("pieces"))
+
+    def placed(name: str) -> Column:
+        moved = lambda at: lambda s: F.struct(s["kind"].alias("kind"), (s["start"] + at).alias("start"), (s["end"] + at).alias("end"))
+        return F.array_sort(F.flatten(F.transform("pieces", lambda p: F.transform(p[name], moved(p["at"])))))
+
+    clean = F.array_join(F.transform("pieces", lambda p: redact(p["text"], p["spans"])), "")
+    return found.select("row", placed("base").alias("base"), placed("spans").alias("spans"), F.when(F.col("row.text").isNotNull(), clean).alias("redacted"))
 
 
 def span_text(spans: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 import struct
 import zlib
 
@@ -61,7 +62,7 @@ def test_unwanted_hosts_outside_the_labelled_table(spark):
 
 def spans_of(spark, texts, model=None):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, base string")
-    found = pii.personal_spans(docs, model).select("row.doc_id", pii.span_text(F.col("spans")).alias("s"), pii.redact(F.col("row.text"), F.col("spans")).alias("r"))
+    found = pii.personal_spans(docs, model).select("row.doc_id", pii.span_text(F.col("spans")).alias("s"), F.col("redacted").alias("r"))
     return [(r["s"], r["r"]) for r in found.orderBy("doc_id").collect()]
 
 
@@ -78,6 +79,24 @@ def test_base_spans(spark):
     assert spans_of(spark, texts) == list(texts.values())
 
 
+def test_spans_of_a_long_text(spark):
+    # Invented contact data, with and without line breaks, in a text that is searched in many pieces.
+    parts = ["ask jo.b{}@mail.test now", "+1 555 010 {:04}", "+49 (0)30 55{:05}", "é😀 {} words, and more\n", "10.0.0.{}", "x{}.y+z@w.test"]
+    words = [parts[i * 7 % 6].format(i % 250) for i in range(6000)]
+    text = " ".join(words)
+    found = {kind: [(m.start(), m.end()) for m in re.finditer(pattern, text)] for kind, pattern in pii.BASE.items() if kind in ("ip", "phone")}
+    found["email"] = [(m.start(), m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", text)]
+    found["phone"] = [(a, b) for a, b in found["phone"] if 8 <= sum(c.isdigit() for c in text[a:b]) <= 15]
+    want = [f"{kind}:{a}:{b}" for kind in ("email", "ip", "phone") for a, b in found[kind]]
+    redacted, at = "", 0
+    for a, b, kind in sorted((a, b, kind) for kind, places in found.items() for a, b in places):
+        if a >= at:
+            redacted += text[at:a] + f"[{kind}]"
+        at = max(at, b)
+    [(spans, clean)] = spans_of(spark, [text])
+    assert len(want) > 3000 and spans.split(",") == want and clean == redacted + text[at:]
+
+
 def test_trees_add_numbers_that_stand_together(spark):
     # Invented numbers: phones and cards apart, and digits inside longer codes as counterexamples.
     card = lambda i: next(c for c in (f"4{i:014d}{d}" for d in range(10)) if sum(int(x) if k % 2 == 0 else sum(divmod(2 * int(x), 10)) for k, x in enumerate(reversed(c))) % 10 == 0)
@@ -103,6 +122,16 @@ def test_mixing_meets_its_targets(spark):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_mixing_with_a_target_of_zero_and_one_out_of_reach(spark):
+    docs = spark.createDataFrame([(i, "word " * 40, "big" if i % 10 else "small", "aa") for i in range(1000)], "doc_id long, text string, source string, lang string")
+    shares = lambda big, small: spark.createDataFrame([("source", "big", big), ("source", "small", small)], "margin string, value string, share double")
+    with pytest.warns(UserWarning, match="can't meet all targets"):  # the other source can't fill the language
+        none = mixing.mix_documents(docs, fraction=0.95, targets=shares(1.0, 0.0))
+    assert none.where("source = 'small' and (kept or probability <> 0)").count() == 0 and none.count() == 1000
+    with pytest.warns(UserWarning, match="source"):
+        assert mixing.mix_documents(docs, fraction=0.5, targets=shares(0.1, 0.9)).where("source = 'small' and not kept").count() == 0
+
+
 ODD_TEXTS = ["", None, " ", "  two  blanks ", "line\nend\t", "é 漢字 😀 \x00", "</s> <unk>", "word " * 20_000, "x" * 20_000]
 
 
