@@ -159,27 +159,26 @@ class SpanModel:
         return chance >= least
 
 
-def fit_span_model(docs: DataFrame, max_docs: int = 20_000, precision: float = 0.95, least_examples: int = 20) -> SpanModel | None:
+def fit_span_model(docs: DataFrame, precision: float = 0.95, least_examples: int = 20) -> SpanModel | None:
     """Trees that tell candidates that are base spans from those that are not.
 
-    They learn from the candidates of at most ``max_docs`` documents that hold a long number.
-    Half of these set the threshold of each kind: the lowest score from which on at least
-    ``precision`` of the candidates are base spans.  None if there are too few examples.
+    They learn from the candidates of all documents.  Few differ in their features, so equal ones are
+    counted and learned as one weighted example, however many documents there are.  The documents of
+    one half fit the trees, those of the other set the threshold of each kind: the lowest score from
+    which on at least ``precision`` of the candidates are base spans.  None if there are too few examples.
     """
-    with_number = docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike("[0-9]{4}"))
-    chosen = with_number.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs).distinct()
-    spans = find_spans(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    with_number = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9]{4}"))  # as every candidate has
     same = F.exists("base", lambda b: (b["kind"] == F.col("c.kind")) & (b["start"] == F.col("c.start")) & (b["end"] == F.col("c.end")))
-    rows = spans.select("row.doc_id", F.explode("pieces").alias("p")).select("doc_id", "p.base", F.explode("p.candidates").alias("c"))
+    rows = find_spans(with_number).select("row.doc_id", F.explode("pieces").alias("p")).select("doc_id", "p.base", F.explode("p.candidates").alias("c"))
     rows = rows.select(*[f"c.{f}" for f in FEATURES], same.cast("double").alias("label"), (F.xxhash64("doc_id") % 2 == 0).alias("fitting"))
-    rows = stored(rows).coalesce(4)
-    counts = {r["label"]: r["count"] for r in rows.where("fitting").groupBy("label").count().collect()}
+    rows = stored(rows.groupBy(*FEATURES, "label", "fitting").agg(F.count("*").cast("double").alias("n"))).coalesce(4)
+    counts = {r["label"]: r["n"] for r in rows.where("fitting").groupBy("label").agg(F.sum("n").alias("n")).collect()}
     if min(counts.get(0.0, 0), counts.get(1.0, 0)) == 0 or sum(counts.values()) < least_examples:
         return None
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    trees = GBTClassifier(maxIter=6, maxDepth=3, stepSize=0.3, seed=5).fit(vectors.transform(rows.where("fitting")))
+    trees = GBTClassifier(maxIter=6, maxDepth=3, stepSize=0.3, seed=5, weightCol="n").fit(vectors.transform(rows.where("fitting")))
     scored = trees.transform(vectors.transform(rows.where("not fitting")))
-    steps = scored.groupBy("kind", F.floor(vector_to_array("probability")[1] * 100).alias("step")).agg(F.sum("label").alias("good"), F.count("*").alias("n"))
+    steps = scored.groupBy("kind", F.floor(vector_to_array("probability")[1] * 100).alias("step")).agg(F.sum(F.col("label") * F.col("n")).alias("good"), F.sum("n").alias("n"))
     good, seen, thresholds = {}, {}, {}
     for row in steps.orderBy(F.desc("step")).collect():
         kind = int(row["kind"])

@@ -108,6 +108,15 @@ def test_trees_add_numbers_that_stand_together(spark):
     assert pii.fit_span_model(spark.createDataFrame([], "doc_id long, text string")) is None
 
 
+def test_span_model_learns_from_all_documents(spark):
+    ids = spark.range(24_000).select(F.col("id").alias("doc_id"))
+    last = ids.orderBy(F.xxhash64("doc_id").desc()).limit(1_000).withColumn("last", F.lit(True))
+    # Card and phone numbers made up for the test; only a few documents hold phones.
+    card = F.when(F.col("doc_id") % 3 == 0, "paid 4111 1111 1111 1112 now").otherwise("paid 4111 1111 1111 1111 now")
+    docs = ids.join(last, "doc_id", "left").select("doc_id", F.when(F.col("last"), "call +1 555 123 4567 now").otherwise(card).alias("text"))
+    assert set(pii.fit_span_model(docs).thresholds) == {pii.KINDS.index("card"), pii.KINDS.index("phone")}
+
+
 def test_mixing_meets_its_targets(spark):
     rows = [(i, "word " * 40, "big" if i % 10 else "small", ("aa", "bb", None)[i % 3], 1) for i in range(6000)]
     docs = spark.createDataFrame(rows + [(None, None, None, None, 2)], "doc_id long, text string, source string, lang string, tokens int")
