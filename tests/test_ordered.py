@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eddy.plans import events, ticks, window_joins, words
 from eddy.sources import replay
 from eddy.sources.tables import SCHEMAS
-from eddy.streaming import ordered
+from eddy.streaming import ordered, sinks
 from tests.conftest import rows_of
 
 
@@ -96,3 +96,22 @@ def test_closed_windows_are_forgotten_and_their_rows_final(spark, data_root, tmp
     assert len(waiting) == 2  # the last one, and the one before it for a repeated batch
     assert spark.read.parquet(f"{out}/waiting/{waiting[-1]}").count() < 50
     assert spark.read.parquet(f"{out}/rows").where("right_ms = -1").count() > 0
+
+
+def test_micro_batches_stay_small_however_many_came_before(spark, data_root, tmp_path, monkeypatch):
+    out, listed, partitions = str(tmp_path / "out"), [], []
+    store = ordered.epoch_sink
+
+    def watching(path):
+        def sink(batch, epoch):
+            listed.append(len({name.rsplit("/", 2)[-2] for name in batch.sparkSession.read.parquet(f"{out}/current/*").inputFiles()}))
+            partitions.append(batch.rdd.getNumPartitions())
+            store(path)(batch, epoch)
+        return sink
+
+    monkeypatch.setattr(ordered, "epoch_sink", watching)
+    with sinks.settings(spark, {"spark.sql.shuffle.partitions": "50"}):
+        ordered.replay_backfill(spark, f"{data_root}/sf0.001", out, 900)
+    assert listed == [1, 1, 1]  # the stream's folder holds the delivery at hand only
+    assert max(partitions) <= spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(f"{out}/feed/*").count() == 2600
