@@ -14,7 +14,7 @@ classed against its window:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -123,13 +123,14 @@ def window_firings(
 
 def continued_firings(
     labelled: DataFrame, before: DataFrame, passed_ms: int, keys: Sequence[str], order: Sequence[str], row_id: str,
-    window_ms: int, lateness_ms: int,
+    window_ms: int, lateness_ms: int, hold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> tuple[DataFrame, DataFrame]:
     """``window_firings`` for the next part of a feed: its emissions, and the windows that stay open.
 
     ``before`` has the windows that were open after the part before: ``keys``, ``window_start_ms``,
     ``count`` and ``firing``, the number of emissions so far.  ``passed_ms`` is the watermark after
-    this part; windows that accept no more rows by then are left out of the second result.
+    this part; windows that accept no more rows by then are left out of the second result.  ``hold``
+    may cache the windows, which both results are made from.
     """
     window = [*keys, "window_start_ms"]
     kept = labelled.where(F.col("class") != "dropped")
@@ -138,7 +139,7 @@ def continued_firings(
     windows = windows.withColumn("window_end_ms", F.col("window_start_ms") + window_ms).withColumn("_due", F.col("count") + F.col("_on_time"))
     windows = with_first_pass(windows, labelled, order, row_id, window_ms)
     begins = (F.col("firing") == 0) & (F.col("_due") > 0) & F.col("_first_id").isNotNull()
-    windows = windows.withColumn("_fired", F.col("firing") + begins.cast("int"))
+    windows = hold(windows.withColumn("_fired", F.col("firing") + begins.cast("int")))
     first = windows.where(begins).select(*window, F.lit(1).alias("firing"), F.col("_due").alias("count"), F.col("_first_id").alias("trigger_id"))
     late = kept.where(F.col("class") == "late").withColumn("_j", F.row_number().over(Window.partitionBy(*window).orderBy(*order)))
     again = late.select(*window, "_j", F.col(row_id).alias("trigger_id")).join(windows.select(*window, "_fired", "_due"), window)
