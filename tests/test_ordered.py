@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -11,7 +12,7 @@ from eddy.plans import events, ticks, window_joins, words
 from eddy.sources import replay
 from eddy.sources.tables import SCHEMAS
 from eddy.streaming import ordered, sinks
-from tests.conftest import rows_of
+from tests.conftest import make_tables, rows_of
 
 
 def requests_by_hand(spark, tables_dir):
@@ -115,3 +116,26 @@ def test_micro_batches_stay_small_however_many_came_before(spark, data_root, tmp
     assert listed == [1, 1, 1]  # the stream's folder holds the delivery at hand only
     assert max(partitions) <= spark.sparkContext.defaultParallelism
     assert spark.read.parquet(f"{out}/feed/*").count() == 2600
+
+
+@pytest.mark.parametrize("feed, job", [("requests", ordered.request_running_totals)])
+def test_a_micro_batch_meets_the_totals_of_its_own_words_only(spark, tmp_path, monkeypatch, feed, job):
+    # Made-up lines for the test: a word that comes back and one that does not in each.
+    start, met, run = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc), [], ordered.run_with_totals
+    lines = [(i, "docs" if i < 5 else feed, i // 2, start + dt.timedelta(seconds=i), f"again once{i}") for i in range(6)]
+    tables = make_tables(spark, str(tmp_path / "tables"), {"raw_lines": lines})
+
+    def watching(*args):
+        def per_batch(batch, totals, *rest):
+            met.append({r["word"]: r["total"] for r in totals.collect()})
+            return args[-1](batch, totals, *rest)
+        return run(*args[:-1], per_batch)
+
+    monkeypatch.setattr(ordered, "run_with_totals", watching)
+    result = job(spark, tables, str(tmp_path / "out"), 2)
+    asked = feed == "requests"
+    assert met == [{"again": 2, "once0": 1, "once1": 1}, {"again": 4, "once2": 1, "once3": 1}, {"again": 6 - asked, "once4": 1, "once5": 1 - asked}]
+    if asked:  # line 4 came in the arrival batch of the request, so it does not count yet
+        assert rows_of(result.collect()) == rows_of([(5, 2, 4)])
+    else:
+        assert [r["count"] for r in result.where("word = 'again'").orderBy("line_id").collect()] == [1, 2, 3, 4, 5, 6]
