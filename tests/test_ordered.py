@@ -118,7 +118,7 @@ def test_micro_batches_stay_small_however_many_came_before(spark, data_root, tmp
     assert spark.read.parquet(f"{out}/feed/*").count() == 2600
 
 
-@pytest.mark.parametrize("feed, job", [("requests", ordered.request_running_totals)])
+@pytest.mark.parametrize("feed, job", [("docs", ordered.running_count_per_token_stream), ("requests", ordered.request_running_totals)])
 def test_a_micro_batch_meets_the_totals_of_its_own_words_only(spark, tmp_path, monkeypatch, feed, job):
     # Made-up lines for the test: a word that comes back and one that does not in each.
     start, met, run = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc), [], ordered.run_with_totals
