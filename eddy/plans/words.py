@@ -11,6 +11,8 @@ Counting is always ``groupBy`` with Spark's partial aggregation, so a dominant w
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -254,9 +256,13 @@ def trending_tag_words(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     return rising_words(windowed(tokens, "arrived_at", "5 minutes", ["word"], {"n": F.count(F.lit(1))}), k)
 
 
-def rising_words(counts: DataFrame, k: int) -> DataFrame:
-    """The ranking of ``trending_tag_words`` from the counts ``n`` of every word in five minutes."""
+def rising_words(counts: DataFrame, k: int, wanted: Callable[[Column], Column] | None = None) -> DataFrame:
+    """The ranking of ``trending_tag_words`` from the counts ``n`` of every word in five minutes.
+
+    With ``wanted``, a condition on the mark, counts are spread over the marks that meet it only.
+    """
     marks = F.expr("sequence(window_end, window_end + INTERVAL 115 MINUTES, INTERVAL 5 MINUTES)")
+    marks = F.filter(marks, wanted) if wanted else marks
     in_past_hour = F.expr("window_end > mark - INTERVAL 1 HOUR")
     used = counts.withColumn("mark", F.explode(marks)).groupBy("mark", "word").agg(
         F.sum(F.when(in_past_hour, F.col("n")).otherwise(0)).alias("recent"),

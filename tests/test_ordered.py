@@ -139,3 +139,11 @@ def test_a_micro_batch_meets_the_totals_of_its_own_words_only(spark, tmp_path, m
         assert rows_of(result.collect()) == rows_of([(5, 2, 4)])
     else:
         assert [r["count"] for r in result.where("word = 'again'").orderBy("line_id").collect()] == [1, 2, 3, 4, 5, 6]
+
+
+def test_counts_are_spread_over_wanted_marks_only(spark):
+    counts = spark.range(40).selectExpr("concat('w', id % 3) word", "timestamp_seconds(300 * (id + 1)) window_end", "id + 1 n")
+    done, upto = (F.timestamp_seconds(F.lit(300 * mark)) for mark in (20, 22))
+    wanted = lambda mark: (mark > done) & (mark <= upto)
+    ranked = rows_of(words.rising_words(counts, 2, wanted).collect())
+    assert ranked and ranked == rows_of(words.rising_words(counts, 2).where(wanted(F.col("mark"))).collect())
