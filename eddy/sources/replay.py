@@ -19,16 +19,19 @@ from eddy.operators.running import global_rank
 from eddy.sources.tables import SCHEMAS, table_path
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1_000) -> DataFrame:
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1_000, max_bytes: int | None = None) -> DataFrame:
     """The stored table ``name`` as a stream, read where it lies, ``max_files`` at a time.
 
+    With ``max_bytes``, files of that size in all are taken at a time instead, and always one at least.
+
     The checkpoint of a query remembers the files it has read, so a job that is stopped and
     started again with its checkpoint goes on with the files that are left or new.
     """
     path = table_path(tables_dir, name)
     # As a pattern, the path may be one file as well as a folder.
     pattern = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files).parquet(pattern)
+    limit = {"maxBytesPerTrigger": max_bytes} if max_bytes else {"maxFilesPerTrigger": max_files}
+    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(pattern)
 
 
 def stream_files(

@@ -20,8 +20,8 @@ from eddy.operators.windows import windowed
 from eddy.plans.words import word_counts
 from eddy.session import work_dir
 from eddy.sources.replay import stream_table
-from eddy.streaming.sinks import epoch_sink, init_epoch_table, new_report, read_epochs, run
-from eddy.streaming.words import feed_stream
+from eddy.streaming.sinks import epoch_sink, init_epoch_table, new_report, read_epochs_by_key, run
+from eddy.streaming.words import feed_stream, prose_stream
 
 
 def run_to_latest(totals: DataFrame, keys: Sequence[str], base: str) -> DataFrame:
@@ -30,7 +30,8 @@ def run_to_latest(totals: DataFrame, keys: Sequence[str], base: str) -> DataFram
     init_epoch_table(spark, f"{base}/changes", schema)
     run(totals.writeStream.outputMode("update").foreachBatch(epoch_sink(f"{base}/changes")), f"{base}/checkpoint")
     values = [c for c in totals.columns if c not in keys]
-    return latest_by_key(read_epochs(spark, f"{base}/changes", schema), list(keys), values, ["epoch"]).select(*totals.columns)
+    stored = read_epochs_by_key(spark, f"{base}/changes", schema, keys)
+    return latest_by_key(stored, list(keys), values, ["epoch"]).select(*totals.columns)
 
 
 def per_batch_word_counts(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
@@ -41,7 +42,7 @@ def per_batch_word_counts(spark: SparkSession, tables_dir: str, out_path: str |
 
 def running_totals_changed_keys(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Per arrival batch, the total so far of every prose word that occurs in it."""
-    counts = word_counts(feed_stream(spark, tables_dir, "docs"), SPACE, keys=["batch_no"])
+    counts = word_counts(prose_stream(spark, tables_dir), SPACE, keys=["batch_no"])
     latest = run_to_latest(counts, ["batch_no", "word"], out_path or work_dir(spark, "running_totals"))
     upto = Window.partitionBy("word").orderBy("batch_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return latest.select("batch_no", "word", F.sum("count").over(upto).cast("bigint").alias("total"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +66,16 @@ def read_epochs(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(epoch_schema(schema)).parquet(path)
 
 
+def read_epochs_by_key(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], task_rows: int = 500_000) -> DataFrame:
+    """Like ``read_epochs``, with all rows of a key in one task and about ``task_rows`` rows in each.
+
+    For the latest row of every key: a task keeps its keys in memory, and here their number does
+    not grow with the table.
+    """
+    stored = read_epochs(spark, path, schema)
+    return stored.repartition(stored.count() // task_rows + 1, *keys)
+
+
 def new_report(base: str) -> str:
     """A new folder below ``base`` for the report of one run; earlier reports stay."""
     return f"{base}/reports/{uuid.uuid4().hex}"

@@ -21,7 +21,7 @@ from eddy.plans.words import request_word_totals
 from eddy.session import work_dir
 from eddy.sources.replay import stream_table
 from eddy.sources.tables import read_table
-from eddy.streaming.sinks import epoch_sink, init_epoch_table, new_report, read_epochs, run, write_epoch
+from eddy.streaming.sinks import epoch_sink, init_epoch_table, new_report, read_epochs, read_epochs_by_key, run, write_epoch
 
 LINE_SCHEMA = StructType(
     [
@@ -33,14 +33,23 @@ LINE_SCHEMA = StructType(
 )
 
 
-def feed_stream(spark: SparkSession, tables_dir: str, feed: str | None = None) -> DataFrame:
+def feed_stream(spark: SparkSession, tables_dir: str, feed: str | None = None, max_bytes: int | None = None) -> DataFrame:
     """One feed (or all rows) of the stored ``raw_lines`` as a stream."""
-    lines = stream_table(spark, tables_dir, "raw_lines")
+    lines = stream_table(spark, tables_dir, "raw_lines", max_bytes=max_bytes)
     if feed is not None:
         lines = lines.where(F.col("feed") == feed)
     return lines.select(*LINE_SCHEMA.fieldNames())
 
 
+def prose_stream(spark: SparkSession, tables_dir: str, batch_bytes: int = 64 * 1024 * 1024) -> DataFrame:
+    """The prose as a stream, for counts per word and moment.
+
+    Nearly every word is a new key there, and a task keeps all keys that it counts in memory.  So a
+    micro-batch takes files of ``batch_bytes`` in all, and their lines are dealt out over its tasks.
+    """
+    return feed_stream(spark, tables_dir, "docs", batch_bytes).repartition("line_id", "line")
+
+
 # Running word totals --------------------------------------------------------------------
 
 COUNT_SCHEMA = StructType([StructField("word", StringType()), StructField("count", LongType())])
@@ -118,10 +127,10 @@ def run_sliding_counts(
 def sliding_word_counts(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Prose word counts in 2 s arrival windows sliding every second, from a checkpointed stream."""
     base = out_path or work_dir(spark, "sliding_word_counts")
-    lines = feed_stream(spark, tables_dir, "docs")
-    run_sliding_counts(lines, f"{base}/changes", f"{base}/checkpoint")
-    stored = read_epochs(spark, f"{base}/changes", WINDOW_COUNT_SCHEMA)
-    return stored.groupBy("window_start", "window_end", "word").agg(F.max("count").alias("count"))
+    run_sliding_counts(prose_stream(spark, tables_dir), f"{base}/changes", f"{base}/checkpoint")
+    key = ["window_start", "window_end", "word"]
+    stored = read_epochs_by_key(spark, f"{base}/changes", WINDOW_COUNT_SCHEMA, key)
+    return stored.groupBy(*key).agg(F.max("count").alias("count"))
 
 
 # Per-batch counts with a blocked-word side output -------------------------------------

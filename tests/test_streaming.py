@@ -14,7 +14,7 @@ from eddy.sources.tables import SCHEMAS
 from eddy.streaming import events as stream_events
 from eddy.streaming import keyed
 from eddy.streaming import words as stream_words
-from eddy.streaming.sinks import init_epoch_table, read_epochs, write_epoch
+from eddy.streaming.sinks import few_partitions, init_epoch_table, read_epochs, read_epochs_by_key, run, settings, write_epoch
 from tests.conftest import make_tables, rows_of
 
 UTC = dt.timezone.utc
@@ -74,6 +74,30 @@ def test_rewriting_a_batch_replaces_it(spark, tmp_path):
     assert read_epochs(spark, path, schema).count() == 4
 
 
+def test_tasks_of_the_latest_counts_stay_small(spark, tmp_path):
+    path, schema = str(tmp_path / "t"), stream_words.COUNT_SCHEMA
+    init_epoch_table(spark, path, schema)
+    for epoch in (0, 1):
+        write_epoch(spark.range(2_000).coalesce(1).select(F.col("id").cast("string").alias("word"), (F.col("id") + epoch).alias("count")), path, epoch)
+    stored = read_epochs_by_key(spark, path, schema, ["word"], task_rows=400)
+    tasks = stored.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n"), F.count_distinct("word").alias("words")).collect()
+    assert sum(t.n for t in tasks) == 4_000 and sum(t.words for t in tasks) == 2_000 and max(t.n for t in tasks) < 800
+
+
+def test_prose_of_one_file_is_dealt_out_and_files_come_in_several_batches(spark, tmp_path):
+    # Made-up lines for the test.
+    for part in (0, 1):
+        rows = [(i, "docs", 0, T0 + dt.timedelta(seconds=i), f"word{i}") for i in range(part * 200, part * 200 + 200)]
+        make_tables(spark, str(tmp_path / f"part{part}"), {"raw_lines": rows})
+        spark.read.parquet(str(tmp_path / f"part{part}/raw_lines.parquet")).coalesce(1).write.mode("append").parquet(str(tmp_path / "raw_lines.parquet"))
+    tasks = []
+    lines = stream_words.prose_stream(spark, str(tmp_path), batch_bytes=1)
+    sink = lambda batch, epoch: tasks.append([r["count"] for r in batch.groupBy(F.spark_partition_id()).count().collect()])
+    with settings(spark, few_partitions(spark)):
+        run(lines.writeStream.foreachBatch(sink), str(tmp_path / "checkpoint"))
+    assert [sum(t) for t in tasks] == [200, 200] and all(max(t) < 150 for t in tasks)
+
+
 def test_staff_totals_and_quarantine(spark, tmp_path):
     # Made-up staff messages for the test.
     texts = ["ann 30 dev 1", "bo 41 ops 2", "ann 30 dev 1", "bo 41 ops 2", "cy 22 qa", "dee  50 hr 4", "eve  hr 5", None]
